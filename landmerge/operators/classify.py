@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landmerge.functions import text
+from landmerge.functions.plan import fence
 from landmerge.spec import TargetSpec
 
 REJECTED = "rejected"
@@ -38,7 +39,7 @@ def typed_rows(staged: DataFrame, spec: TargetSpec) -> DataFrame:
     kept = text.is_numeric_key(F.col(key))
     key_num = F.when(kept, text.key_to_bigint(F.col(key)))
     parsed = F.when(kept, text.parse_version(F.col(ver)))
-    return staged.select(
+    typed = staged.select(
         "*",
         kept.alias("kept"),
         F.col(key).alias("key_text"),
@@ -51,8 +52,9 @@ def typed_rows(staged: DataFrame, spec: TargetSpec) -> DataFrame:
         key_num.alias(key),
         (F.col("kept") & F.col("key_text").isNotNull() & key_num.isNull()).alias("overflow"),
         parsed.alias(ver),
-        (F.col("version_text").isNull() | parsed.isNotNull()).alias("version_ok"),
     )
+    typed = fence(typed)
+    return typed.withColumn("version_ok", F.col("version_text").isNull() | F.col(ver).isNotNull()).drop("_parsed")
 
 
 def action_of(spec: TargetSpec, stored_version: str = "stored_version", exists: str = "stored_exists"):

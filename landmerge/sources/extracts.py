@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landmerge.functions import text
+from landmerge.functions.plan import fence
 from landmerge.spec import TargetSpec
 
 CSV = "csv"
@@ -72,7 +73,7 @@ def file_headers(landed_files: DataFrame, extract_lines: DataFrame, spec: Target
         raw.alias("raw_names"),
     )
     clean = F.transform(F.col("raw_names"), text.clean_name)
-    files = files.withColumn("clean_names", clean)
+    files = fence(files.withColumn("clean_names", clean))
     lower = F.transform(F.col("clean_names"), F.lower)
     names_valid = (~F.exists(F.col("clean_names"), lambda x: x == "")) & (
         F.size(F.array_distinct(lower)) == F.size(lower)
@@ -89,7 +90,7 @@ def file_headers(landed_files: DataFrame, extract_lines: DataFrame, spec: Target
             for n in spec.names
         ],
     )
-    return out
+    return fence(out)
 
 
 def pos_col(name: str) -> str:
@@ -123,14 +124,15 @@ def data_records(headers: DataFrame, extract_lines: DataFrame) -> DataFrame:
         (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "")
     )
     tokens = split_record(F.col("line"), F.col("fmt"))
-    return recs.select(
+    out = recs.select(
         "file_id",
         "line_no",
         "line",
         "fmt",
         "n_header",
         tokens.alias("tokens"),
-    ).withColumn("n_fields", F.size("tokens"))
+    )
+    return fence(out).withColumn("n_fields", F.size("tokens"))
 
 
 def staged_value(tokens: Column, fmt: Column, pos: Column) -> Column:
@@ -158,9 +160,12 @@ def stage_rows(headers: DataFrame, extract_lines: DataFrame, spec: TargetSpec) -
     )
     tokens = split_record(F.col("line"), F.col("fmt"))
     recs = recs.select("file_id", "line_no", "fmt", tokens.alias("_tok"), *[pos_col(n) for n in spec.names])
-    return recs.select(
-        "file_id",
-        "line_no",
-        *[staged_value(F.col("_tok"), F.col("fmt"), F.col(pos_col(n))).alias(n) for n in spec.names],
-        *[(F.col(pos_col(n)) > 0).alias(has_col(n)) for n in spec.payload],
+    recs = fence(recs)
+    return fence(
+        recs.select(
+            "file_id",
+            "line_no",
+            *[staged_value(F.col("_tok"), F.col("fmt"), F.col(pos_col(n))).alias(n) for n in spec.names],
+            *[(F.col(pos_col(n)) > 0).alias(has_col(n)) for n in spec.payload],
+        )
     )
