@@ -312,3 +312,41 @@ def append_delimited_log(spark: SparkSession, folder: str) -> DataFrame:
 def target_state(spark: SparkSession, folder: str) -> DataFrame:
     lz = _lz(spark, folder)
     return conform(lz.target, lz.spec)
+
+
+# ----------------------------------------------------------------- arrival-order replay
+
+
+def replay_landing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the target by replaying every landed file in arrival order; publish once."""
+    from landmerge.plans.replay import replay
+
+    lz = _lz(spark, folder)
+    sess = LoadSession.start(lz, "replay")
+    result = replay(lz.with_target(sess.target.read()))
+    sess.target.publish(result.state)
+    return sess.target.read()
+
+
+def stream_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: arrival position, success and counts of the arrival-order load."""
+    from landmerge.plans.replay import replay
+
+    return replay(_lz(spark, folder)).outcomes
+
+
+def stream_landing_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landing listing, applying arrivals in order; the final state read back."""
+    from landmerge.streaming.landing_stream import LandingStream
+
+    lz = _lz(spark, folder)
+    sess = LoadSession.start(lz, "stream")
+    stream = LandingStream(
+        lz.with_target(sess.target.read()),
+        sess,
+        arrivals_dir=folder,
+        checkpoint_dir=f"{sess.folder}/stream-checkpoint",
+        glob="landed_files.parquet",
+    )
+    stream.run_available()
+    return stream.state()
