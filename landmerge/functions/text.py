@@ -87,59 +87,30 @@ def key_to_bigint(key: Column) -> Column:
 # used twice), ISO dates, and compact yyyyMMdd; each may carry a 24-hour
 # time after a space, which is dropped.
 _TIME = r"(?: +(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"
-MONTH_FIRST_PATTERN = r"\A([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4}|[0-9]{2})" + _TIME + r"\z"
-ISO_PATTERN = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + r"\z"
-COMPACT_PATTERN = r"\A([0-9]{4})([0-9]{2})([0-9]{2})" + _TIME + r"\z"
+_MF = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2"
 
-# Two-digit years below this pivot are read as 20yy, the rest as 19yy.
-TWO_DIGIT_YEAR_PIVOT = 50
+# Each rule rewrites one accepted form into "#yyyy-M-d"; the marker tells a
+# rewritten text from one that already looked like a date.  Two-digit years
+# 00-49 are read as 20yy and 50-99 as 19yy.
+VERSION_RULES = [
+    (_MF + r"([0-9]{4})" + _TIME + r"$", "#$4-$1-$3"),
+    (_MF + r"([0-4][0-9])" + _TIME + r"$", "#20$4-$1-$3"),
+    (_MF + r"([5-9][0-9])" + _TIME + r"$", "#19$4-$1-$3"),
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + r"$", "#$1-$2-$3"),
+    (r"^([0-9]{4})([0-9]{2})([0-9]{2})" + _TIME + r"$", "#$1-$2-$3"),
+]
 
 
 def parse_version(text: Column) -> Column:
     """Version text to DATE, month first; null when absent or not accepted.
 
-    A date that does not exist (February 30, month 13) is not accepted.
+    Surrounding spaces are ignored.  A date that does not exist (February
+    30, month 13) is not accepted: the final parse is strict.
     """
-    t = F.trim(text)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(t, pattern, idx)
-
-    mf_year = part(MONTH_FIRST_PATTERN, 4)
-    mf_year_full = F.when(
-        F.length(mf_year) == 2,
-        F.when(mf_year.cast("int") < TWO_DIGIT_YEAR_PIVOT, mf_year.cast("int") + 2000).otherwise(
-            mf_year.cast("int") + 1900
-        ),
-    ).otherwise(mf_year.cast("int"))
-    ymd = (
-        F.when(
-            t.rlike(MONTH_FIRST_PATTERN),
-            F.struct(
-                mf_year_full.alias("y"),
-                part(MONTH_FIRST_PATTERN, 1).cast("int").alias("m"),
-                part(MONTH_FIRST_PATTERN, 3).cast("int").alias("d"),
-            ),
-        )
-        .when(
-            t.rlike(ISO_PATTERN),
-            F.struct(
-                part(ISO_PATTERN, 1).cast("int").alias("y"),
-                part(ISO_PATTERN, 2).cast("int").alias("m"),
-                part(ISO_PATTERN, 3).cast("int").alias("d"),
-            ),
-        )
-        .when(
-            t.rlike(COMPACT_PATTERN),
-            F.struct(
-                part(COMPACT_PATTERN, 1).cast("int").alias("y"),
-                part(COMPACT_PATTERN, 2).cast("int").alias("m"),
-                part(COMPACT_PATTERN, 3).cast("int").alias("d"),
-            ),
-        )
-    )
-    iso_text = F.format_string("%04d-%02d-%02d", ymd["y"], ymd["m"], ymd["d"])
-    return F.when(ymd.isNotNull(), F.try_to_date(iso_text, "yyyy-MM-dd"))
+    norm = F.trim(text)
+    for pattern, replacement in VERSION_RULES:
+        norm = F.regexp_replace(norm, pattern, replacement)
+    return F.when(norm.startswith("#"), F.try_to_date(F.substring(norm, 2, 16), "yyyy-M-d"))
 
 
 def char_length(value: Column) -> Column:
