@@ -157,6 +157,17 @@ def read_landing_zone(lz: Landing) -> DataFrame:
     )
 
 
+# Repeated data records per file, in SQL over extract_lines.
+DUPLICATE_RECORDS_SQL = """
+WITH f AS (SELECT file_id, min(line_no) AS first_no FROM extract_lines GROUP BY file_id)
+SELECT e.file_id, e.line, count(*) AS n, min(e.line_no) AS first_line_no
+FROM extract_lines e JOIN f USING (file_id)
+WHERE e.line_no > f.first_no AND e.line <> ''
+GROUP BY e.file_id, e.line
+HAVING count(*) >= 2
+"""
+
+
 def duplicate_records(lz: Landing) -> DataFrame:
     """Data records repeated verbatim within one file, with count and first line."""
     lines = lz.tables.extract_lines
@@ -464,6 +475,12 @@ def quarantine_rows(lz: Landing) -> DataFrame:
     return q.join(lines, ["file_id", "line_no"])
 
 
+# Null or repeated ids of the stored contacts, in SQL.
+TARGET_KEY_VIOLATIONS_SQL = """
+SELECT id, count(*) AS n FROM contacts GROUP BY id HAVING id IS NULL OR count(*) >= 2
+"""
+
+
 def target_key_violations(target: DataFrame, key: str = "id") -> DataFrame:
     g = target.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return g.where(F.col(key).isNull() | (F.col("n") >= 2))

@@ -8,6 +8,7 @@ is read once on the driver and turned into column expressions.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -34,12 +35,16 @@ class ColumnSpec:
     is_version: bool
 
     def spark_type(self) -> T.DataType:
+        name = self.data_type.lower()
+        dec = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", name)
+        if dec:
+            return T.DecimalType(int(dec.group(1)), int(dec.group(2)))
         return {
             "bigint": T.LongType(),
             "int": T.IntegerType(),
             "integer": T.IntegerType(),
             "date": T.DateType(),
-        }.get(self.data_type.lower(), T.StringType())
+        }.get(name, T.StringType())
 
 
 @dataclass(frozen=True)
