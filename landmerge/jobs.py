@@ -350,3 +350,24 @@ def stream_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     )
     stream.run_available()
     return stream.state()
+
+
+def jdbc_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-copy the staged rows of every target extract into a JDBC table and read it back."""
+    from landmerge.sources import jdbc
+
+    lz = _lz(spark, folder)
+    rows = reports.stage_rows_for_target(lz)
+    url = jdbc.embedded_derby_url(store.new_run_folder(spark, "jdbc"))
+    jdbc.bulk_copy(rows, url, "staged_contacts")
+    bounds = rows.agg(F.min("file_id"), F.max("file_id")).collect()[0]
+    if bounds[0] is None:
+        return jdbc.read_table(spark, url, "staged_contacts")
+    return jdbc.read_table(spark, url, "staged_contacts", partition_column="file_id", bounds=(bounds[0], bounds[1] + 1))
+
+
+def load_appended_extracts(spark: SparkSession, folder: str, file_ids=None) -> DataFrame:
+    """Append several extracts (default: every target file) and merge them as one batch."""
+    from landmerge.plans.appended import load_appended
+
+    return load_appended(_lz(spark, folder), file_ids)
