@@ -371,3 +371,19 @@ def load_appended_extracts(spark: SparkSession, folder: str, file_ids=None) -> D
     from landmerge.plans.appended import load_appended
 
     return load_appended(_lz(spark, folder), file_ids)
+
+
+def convert_extract_to_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite each CSV extract as one unquoted TSV file (inputs untouched); the lines written."""
+    lz = _lz(spark, folder)
+    lines = reports.tsv_rewrite(lz)
+    out = store.new_run_folder(spark, "tsv")
+    # One writer per file so each CSV file becomes exactly one TSV file, lines in order.
+    (
+        lines.repartition("file_id")
+        .sortWithinPartitions("file_id", "line_no")
+        .select("file_id", "line")
+        .write.partitionBy("file_id")
+        .text(out)
+    )
+    return lines

@@ -509,3 +509,24 @@ def target_spec_violations(lz: Landing) -> DataFrame:
         lz.target.select(key, F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_v"))
         .select(key, "_v.column_name", "_v.problem")
     )
+
+
+# --------------------------------------------------------------------------- rewrites
+
+
+def tsv_rewrite(lz: Landing) -> DataFrame:
+    """CSV files as unquoted TSV lines (header first), files holding tabs or line breaks left out.
+
+    Values are parsed as a CSV reader does (padded or cut to the header),
+    then every quote character is deleted; null is written as nothing.
+    """
+    data = read_csv_extract(lz)
+    hdr = lz.headers.where((F.col("fmt") == CSV) & (F.col("n_lines") > 0)).select(
+        "file_id", F.col("header_line_no").alias("line_no"), F.col("raw_names").alias("fields")
+    )
+    rows = data.unionByName(hdr).select(
+        "file_id", "line_no", F.transform("fields", text.delete_quotes).alias("fields")
+    )
+    unsafe = rows.where(F.exists("fields", lambda v: v.rlike("[\t\n\r]"))).select("file_id").distinct()
+    safe = rows.join(unsafe, "file_id", "left_anti")
+    return safe.select("file_id", "line_no", F.array_join("fields", "\t", "").alias("line"))

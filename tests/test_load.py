@@ -142,3 +142,25 @@ def test_reports_on_small_zone(spark):
     fv = reports.file_load_summary(lz).collect()[0]
     assert fv["staged_rows"] == fv["rejected_rows"] + fv["invalid_rows"] + fv["unchanged_rows"] + fv["update_rows"] + fv["insert_rows"]
     assert reports.flip_flop_keys(lz).where(F.col("id") == 1).count() == 0
+
+
+def test_tsv_rewrite_and_appended(spark):
+    files = {
+        1: ("a.csv", ['id,"first_name",updated_at', '1,"A ""q""",2/1/2023', "50,b,"]),
+        2: ("b.csv", ["updated_at,first_name,id", "3/1/2023,c,51"]),
+        3: ("c.csv", ["id,first_name,updated_at", '2,"x\ty",2/1/2023']),  # value with a tab
+    }
+    lz = landing(spark, CONTACTS, files)
+    lines = {(r["file_id"], r["line_no"]): r["line"] for r in reports.tsv_rewrite(lz).collect()}
+    assert lines == {
+        (1, 1): "id\tfirst_name\tupdated_at",
+        (1, 2): "1\tA q\t2/1/2023",
+        (1, 3): "50\tb\t",
+        (2, 1): "updated_at\tfirst_name\tid",
+        (2, 2): "3/1/2023\tc\t51",
+    }
+    from landmerge.plans.appended import load_appended
+
+    s = state(load_appended(lz, [1, 2]))
+    assert len(s) == 10 and s[1]["first_name"] == "A q" and s[51]["first_name"] == "c"
+    assert s[50]["updated_at"] is None
