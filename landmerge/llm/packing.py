@@ -86,7 +86,7 @@ def plan(counts: np.ndarray, capacity: int) -> list[tuple[Counter, int]]:
         for one in solve_program(left, capacity):
             if full and sum(length * n for length, n in one.items()) < capacity:
                 continue
-            times = min(max(1, int(bins / ROUNDS)), *(int(left[length]) // n for length, n in one.items()))
+            times = min(int(bins / ROUNDS), *(int(left[length]) // n for length, n in one.items()))
             if times:
                 used.append((one, times))
                 for length, n in one.items():

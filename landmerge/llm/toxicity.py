@@ -22,12 +22,29 @@ SLOT_BITS = 18
 #: Most labelled documents that the model is fitted on.
 FITTED_ROWS = 12_000
 GRADES = 4
-STEPS, RATE, DECAY = 200, 0.05, 1e-4
+STEPS, RATE, DECAY = 200, 0.1, 1e-5
+#: Bytes of a word's start that count as a feature of their own, for inflected forms.
+STEM_BYTES = 4
+#: Fitted documents that a feature must occur in to get a weight, and standard
+#: errors by which its share in toxic documents must differ from that in others.
+LEAST_DOCUMENTS, LEAST_DEVIATION = 5, 4.0
 
 
 def word_slots(text: bytes | None) -> np.ndarray:
-    """The distinct words of a text as places in the table of weights."""
-    return np.unique(gram_hashes(word_hashes(text), 1) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+    """The distinct words and word starts of a text as places in the table of weights."""
+    grams = np.concatenate([gram_hashes(word_hashes(text), 1), gram_hashes(word_hashes(text, letters=STEM_BYTES), 1, STEM_BYTES)])
+    return np.unique(grams >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+
+
+def telling(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """For each slot, whether toxic documents have it clearly more or less often than others."""
+    counts = np.zeros((2, 1 << SLOT_BITS))
+    for row, kind in zip(rows, toxic, strict=True):
+        counts[int(kind), row] += 1
+    sizes = np.maximum(1, np.bincount(toxic, minlength=2))[:, None]
+    shares, share = counts / sizes, counts.sum(axis=0) / sizes.sum()
+    error = np.sqrt(share * (1 - share) * (1 / sizes).sum())
+    return (counts.sum(axis=0) >= LEAST_DOCUMENTS) & (np.abs(shares[1] - shares[0]) >= LEAST_DEVIATION * error)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -48,6 +65,8 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int = GRADES) -> O
     """Fit weights and ordered thresholds to documents, given as word slots, by gradient steps on the likelihood."""
     sizes = np.array([len(r) for r in rows])
     flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
+    used = telling(rows, (grades > 0).astype(int))[flat]
+    flat, owner = flat[used], owner[used]
     weights = np.zeros(1 << SLOT_BITS)
     # The first threshold and the logarithms of the steps to the next ones keep the order.
     free = np.r_[1.0, np.zeros(n_grades - 2)]

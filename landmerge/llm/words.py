@@ -27,21 +27,24 @@ def powers(length: int) -> list[np.ndarray]:
     return _powers
 
 
-def _block_hashes(text: bytes) -> np.ndarray:
+def _block_hashes(text: bytes, letters: int | None) -> np.ndarray:
     data = np.frombuffer(text, np.uint8)
     kinds = _CLASS[data]
     bounds = np.concatenate([[0], np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, [len(data)]])
     words = np.flatnonzero(kinds[bounds[:-1]])
     starts, ends = bounds[words], bounds[words + 1]
+    ends = ends if letters is None else np.minimum(ends, starts + letters)
     up, down = powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * up[: len(data)], out=sums[1:])
     return (sums[ends] - sums[starts]) * down[starts]
 
 
-def word_hashes(text: bytes | None, table: bytes = FOLD) -> np.ndarray:
+def word_hashes(text: bytes | None, table: bytes = FOLD, letters: int | None = None) -> np.ndarray:
     """A 64-bit hash of every word, and with PLAIN of every run of signs, in order.
 
+    With ``letters``, of no more than so many bytes at its start.
+
     Works in blocks that end at spaces, so a long text takes no more memory
     than its hashes.  Null and empty texts have none.
     """
@@ -49,7 +52,7 @@ def word_hashes(text: bytes | None, table: bytes = FOLD) -> np.ndarray:
     while at < len(text):
         end = text.find(b" ", at + BLOCK)
         end = len(text) if end < 0 else end
-        parts.append(_block_hashes(text[at:end]))
+        parts.append(_block_hashes(text[at:end], letters))
         at = end
     return np.concatenate(parts)
 
