@@ -76,7 +76,7 @@ def plan(counts: np.ndarray, capacity: int) -> list[tuple[Counter, int]]:
     """Configurations and how often to use each; together they hold exactly ``counts`` pieces by length.
 
     Configurations that fill a sequence are used first, where there are pieces
-    for a good part of the copies that the program asks for.  Others come in
+    for all the copies that the program asks for.  Others come in
     only while more than LAST_SEQUENCES are left to plan.
     """
     lengths, left, full = np.arange(len(counts)), counts.astype(np.int64).copy(), True
@@ -88,7 +88,7 @@ def plan(counts: np.ndarray, capacity: int) -> list[tuple[Counter, int]]:
             if full and sum(length * n for length, n in one.items()) < capacity:
                 continue
             times = min(int(bins / ROUNDS), *(int(left[length]) // n for length, n in one.items()))
-            if times and (8 * times >= int(bins / ROUNDS) or not full):
+            if times and (times >= int(bins / ROUNDS) or not full):
                 used.append((one, times))
                 for length, n in one.items():
                     left[length] -= n * times

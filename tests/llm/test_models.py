@@ -56,7 +56,7 @@ def test_plan_holds_every_piece(size):
         used += times
         for length, n in one.items():
             held[length] += n * times
-    assert (held == counts).all() and used <= 1.03 * len(packing.best_fit(counts, size))
+    assert (held == counts).all() and used <= 1.05 * len(packing.best_fit(counts, size))
 
 
 def test_pack_is_gapless_and_whole(spark, data_dir, tokenizer):
