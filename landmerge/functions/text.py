@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 CSV_FIELD_PATTERN = r',((?:"(?:[^"]|"")*+"|[^,"]++|")*+)'
 
 # A field that is one quoted segment from start to end.
-QUOTED_FIELD_PATTERN = r'\A"(?:[^"]|"")*"\z'
+QUOTED_FIELD_PATTERN = r'\A"(?:[^"]|"")*+"\z'
 
 # Characters a header name keeps when it is cleaned.
 NAME_DELETE_PATTERN = r"[^A-Za-z0-9_]"
@@ -85,8 +85,8 @@ def key_to_bigint(key: Column) -> Column:
 
 # Accepted version texts.  Month-first dates with /, - or . (one separator
 # used twice), ISO dates, and compact yyyyMMdd; each may carry a 24-hour
-# time after a space, which is dropped.
-_TIME = r"(?: +(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"
+# time after one space, which is dropped.
+_TIME = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"
 _MF = r"^([0-9]{1,2})([/.-])([0-9]{1,2})\2"
 
 # Each rule rewrites one accepted form into "#yyyy-M-d"; the marker tells a

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landmerge.operators.merge import conform
 from landmerge.plans import merges, reports
 from landmerge.plans.landing import Landing
 from landmerge.plans.load import LoadSession, run_records_for_all, write_dml_records
@@ -21,8 +20,10 @@ from landmerge.spec import LoadError
 TARGET = "contacts"
 
 
-def _lz(spark: SparkSession, folder: str) -> Landing:
-    return Landing.open(spark, folder, TARGET)
+def _lz(spark: SparkSession, folder: str, file_id: int | None = None) -> Landing:
+    """The landing zone, or the part of it that one file makes up."""
+    zone = Landing.open(spark, folder, TARGET)
+    return zone if file_id is None else zone.only([file_id])
 
 
 # ----------------------------------------------------------------- headers and records
@@ -85,15 +86,14 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_extract(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
     """Stage one file into the target's staging table (replacing it) and read it back."""
-    lz = _lz(spark, folder)
+    lz = _lz(spark, folder, file_id)
     fmt = lz.headers.where(F.col("file_id") == file_id).select("fmt").collect()
     if not fmt:
         raise LoadError(f"file {file_id} is not in the landing zone", ["missing_file"])
     if fmt[0]["fmt"] is None:
         raise LoadError(f"file {file_id} has an unsupported extension", ["unsupported_extension"])
     sess = LoadSession.start(lz, "stage")
-    rows = reports.stage_rows_for_target(lz).where(F.col("file_id") == file_id)
-    return sess.staging.replace(rows)
+    return sess.staging.replace(reports.stage_rows_for_any_target(lz))
 
 
 def stage_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,31 +208,31 @@ def target_spec_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_changed(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
-    return merges.update_changed(_lz(spark, folder), file_id)
+    return merges.update_changed(_lz(spark, folder, file_id), file_id)
 
 
 def insert_new(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
-    return merges.insert_new(_lz(spark, folder), file_id)
+    return merges.insert_new(_lz(spark, folder, file_id), file_id)
 
 
 def upsert(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
-    return merges.upsert(_lz(spark, folder), file_id)
+    return merges.upsert(_lz(spark, folder, file_id), file_id)
 
 
 def upsert_every_match(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
-    return merges.upsert_every_match(_lz(spark, folder), file_id)
+    return merges.upsert_every_match(_lz(spark, folder, file_id), file_id)
 
 
 def update_from(spark: SparkSession, folder: str, file_id: int = 1, columns=None) -> DataFrame:
-    return merges.update_from(_lz(spark, folder), file_id, columns)
+    return merges.update_from(_lz(spark, folder, file_id), file_id, columns)
 
 
 def insert_select(spark: SparkSession, folder: str, file_id: int = 1, columns=None, where=None) -> DataFrame:
-    return merges.insert_select(_lz(spark, folder), file_id, columns, where)
+    return merges.insert_select(_lz(spark, folder, file_id), file_id, columns, where)
 
 
 def load_delta_preview(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
-    return merges.load_delta_preview(_lz(spark, folder), file_id)
+    return merges.load_delta_preview(_lz(spark, folder, file_id), file_id)
 
 
 # ----------------------------------------------------------------- stored loads
@@ -240,7 +240,7 @@ def load_delta_preview(spark: SparkSession, folder: str, file_id: int = 1) -> Da
 
 def load_extract(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
     """Load one file into a stored copy of the target; the stored state read back."""
-    lz = _lz(spark, folder)
+    lz = _lz(spark, folder, file_id)
     sess = LoadSession.start(lz, "load")
     sess.try_load(lz, file_id)
     return sess.target.read()
@@ -248,7 +248,7 @@ def load_extract(spark: SparkSession, folder: str, file_id: int = 1) -> DataFram
 
 def load_counts(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
     """The DML record of one load, read back from the DML log; no row when refused."""
-    lz = _lz(spark, folder)
+    lz = _lz(spark, folder, file_id)
     sess = LoadSession.start(lz, "load")
     res = sess.try_load(lz, file_id)
     if not res.succeeded:
@@ -258,7 +258,7 @@ def load_counts(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame
 
 def rerun_load(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
     """Load a file twice; what the second run changed."""
-    lz = _lz(spark, folder)
+    lz = _lz(spark, folder, file_id)
     sess = LoadSession.start(lz, "rerun")
     schema = "UpdatedRows BIGINT, InsertedRows BIGINT"
     first = sess.try_load(lz, file_id)
@@ -272,16 +272,13 @@ def rerun_load(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
 
 def publish_target(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
     """Publish the upsert of one file as the stored target's new state; read it back."""
-    lz = _lz(spark, folder)
+    lz = _lz(spark, folder, file_id)
     sess = LoadSession.start(lz, "publish")
-    stored = sess.target.read()
-    merged = merges.upsert(lz.with_target(stored), file_id)
-    sess.staging.replace(reports.stage_rows_for_target(lz).where(F.col("file_id") == file_id))
-    try:
-        if merged.limit(1).count() > 0:
-            sess.target.publish(merged)
-    finally:
-        sess.staging.drop()
+    zone = lz.with_target(sess.target.read())
+    outcome = zone.outcome_of(file_id)
+    if not outcome["succeeded"]:
+        raise LoadError(f"file {file_id} cannot be merged into {TARGET}", outcome["failures"])
+    sess.target.publish(merges.upsert(zone, file_id))
     return sess.target.read()
 
 
@@ -309,11 +306,6 @@ def append_delimited_log(spark: SparkSession, folder: str) -> DataFrame:
     return logs.dml(spark)
 
 
-def target_state(spark: SparkSession, folder: str) -> DataFrame:
-    lz = _lz(spark, folder)
-    return conform(lz.target, lz.spec)
-
-
 # ----------------------------------------------------------------- arrival-order replay
 
 

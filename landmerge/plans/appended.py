@@ -4,7 +4,8 @@ Files are bound by cleaned name, so reordered files land in the right
 columns.  The batch is judged as if it were one file: a key that is new in
 two files, or that two files would both update, refuses the whole load.
 Any chosen file that cannot be staged, or whose column set differs from
-the others', refuses it too.  A refused load leaves the target unchanged.
+the others', refuses it too, and so does a chosen file that is missing
+or meant for another table.  A refused load leaves the target unchanged.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ BATCH_ID = 0
 def load_appended(lz: Landing, file_ids: Sequence[int] | None = None) -> DataFrame:
     spec = lz.spec
     spark = lz.target.sparkSession
-    files = lz.file_blockers.where(F.col("target_table") == spec.table)
-    if file_ids is not None:
-        files = files.where(F.col("file_id").isin(list(file_ids)))
+    if file_ids is None:
+        files = lz.file_blockers.where(F.col("target_table") == spec.table)
+    else:
+        lz = lz.only(list(file_ids))
+        files = lz.file_blockers
     layout = F.array(*[(F.col(f"pos_{c}") > 0) for c in spec.names])
     verdict = files.select("file_id", "blockers", layout.alias("_layout")).agg(
         F.count(F.lit(1)).alias("n_files"),
@@ -38,7 +41,8 @@ def load_appended(lz: Landing, file_ids: Sequence[int] | None = None) -> DataFra
     sess = LoadSession.start(lz, "append")
     staged = lz.staged.join(files.select("file_id"), "file_id", "left_semi")
     table = sess.staging.append(staged)
-    ok = verdict["n_files"] > 0 and verdict["bad_files"] == 0 and verdict["layouts"] == 1
+    found_all = file_ids is None or verdict["n_files"] == len(set(file_ids))
+    ok = found_all and verdict["n_files"] > 0 and verdict["bad_files"] == 0 and verdict["layouts"] == 1
     if ok:
         batch = table.withColumn("file_id", F.lit(BATCH_ID).cast("bigint"))
         classified = cl.classify(batch, sess.target.read(), spec)

@@ -9,6 +9,7 @@ job's plan is optimised end to end (column pruning reaches the scans).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,19 @@ class Landing:
             LandingTables(t.landed_files, t.extract_lines, t.target_columns, target, t.spec)
         )
 
+    def only(self, files: DataFrame | Sequence[int]) -> "Landing":
+        """The landing zone as if only these files had arrived.
+
+        Narrowing the tables before any plan is built lets the filter reach
+        the scans: the other files' records are neither read nor parsed.
+        """
+        t = self.tables
+        if isinstance(files, DataFrame):
+            chosen = [x.join(files.select("file_id"), "file_id", "left_semi") for x in (t.landed_files, t.extract_lines)]
+        else:
+            chosen = [x.where(F.col("file_id").isin(*files)) for x in (t.landed_files, t.extract_lines)]
+        return Landing(LandingTables(*chosen, t.target_columns, t.target, t.spec))
+
     @property
     def target(self) -> DataFrame:
         return self.tables.target
@@ -50,7 +64,8 @@ class Landing:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return extracts.stage_rows(self.headers, self.tables.extract_lines, self.spec)
+        meant = self.headers.where(F.col("target_table") == self.spec.table)
+        return extracts.stage_rows(meant, self.tables.extract_lines, self.spec)
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -90,11 +105,3 @@ class Landing:
         if not rows:
             return {"file_id": file_id, "succeeded": False, "failures": ["missing_file"]}
         return rows[0].asDict()
-
-    def file_columns(self, file_id: int) -> list[str]:
-        """Target columns the file's header has (one header row read)."""
-        rows = self.headers.where(F.col("file_id") == file_id).collect()
-        if not rows:
-            return []
-        r = rows[0]
-        return [n for n in self.spec.names if (r[extracts.pos_col(n)] or 0) > 0]

@@ -148,6 +148,11 @@ def run_load(
         )
         _log_run(spark, logs, res)
         return res
+    except LoadError:
+        raise
+    except Exception as err:
+        _log_run(spark, logs, LoadResult(table, file_id, False, failures=[type(err).__name__]))
+        raise
     finally:
         staging.drop()
 

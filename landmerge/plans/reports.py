@@ -6,14 +6,14 @@ a lazy DataFrame.  Files are judged alone against the landing's target.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landmerge.functions import text
 from landmerge.operators import classify as cl
 from landmerge.plans.landing import Landing
 from landmerge.plans.status import key_groups
-from landmerge.sources.extracts import CSV, TSV, has_col, pos_col, staged_value
+from landmerge.sources.extracts import CSV, TSV, has_col, pos_col, stage_rows, staged_value
 
 # --------------------------------------------------------------------------- headers
 
@@ -180,6 +180,25 @@ def duplicate_records(lz: Landing) -> DataFrame:
     )
 
 
+#: Line numbers that are put in order together.
+LINE_BLOCK = 10_000
+
+
+def line_positions(lines: DataFrame) -> DataFrame:
+    """``lines`` with each file's line numbers closed up to 1, 2, 3 and so on.
+
+    Lines are numbered within blocks, on top of the number of lines in the
+    file's earlier blocks, so that a large file is not one task.
+    """
+    lines = lines.select("file_id", "line_no", "line", F.floor(F.col("line_no") / LINE_BLOCK).alias("_block"))
+    earlier = Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_id", "_block").agg(F.count("*").alias("_size"))
+    blocks = blocks.select("file_id", "_block", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("file_id", "_block").orderBy("line_no", "line"))
+    lines = lines.withColumn("_own", own).join(blocks, ["file_id", "_block"])
+    return lines.select("file_id", (F.col("_before") + F.col("_own")).alias("line_no"), "line")
+
+
 def redelivered_files(lz: Landing) -> DataFrame:
     """Files that repeat an earlier file: same path, same lines in the same order.
 
@@ -188,13 +207,15 @@ def redelivered_files(lz: Landing) -> DataFrame:
     with equal fingerprints are candidates; each is then checked line by
     line against the earliest candidate only, never against all pairs.
     """
-    lines = lz.tables.extract_lines
+    twice = lz.tables.landed_files.groupBy("path").agg(F.count("*").alias("_times")).where("_times > 1")
+    again = lz.tables.landed_files.join(twice, "path", "left_semi").select("file_id")
+    lines = line_positions(lz.tables.extract_lines.join(again, "file_id", "left_semi"))
     h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
     h2 = F.hash("line", "line_no").cast("decimal(38,0)")
     fp = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2")
     )
-    files = lz.tables.landed_files.select("file_id", "path", "landed_at").join(fp, "file_id", "left")
+    files = lz.tables.landed_files.join(again, "file_id", "left_semi").select("file_id", "path", "landed_at").join(fp, "file_id", "left")
     files = files.select(
         "file_id",
         "path",
@@ -207,7 +228,7 @@ def redelivered_files(lz: Landing) -> DataFrame:
         F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_file_id")
     )
     cand = files.join(orig, ["path", "_n", "_h1", "_h2"]).where(F.col("file_id") != F.col("original_file_id"))
-    # Exact check: every line of the copy equals the original's line at the same number.
+    # Exact check: every line of the copy equals the original's line in the same place.
     pair_lines = cand.select("file_id", "original_file_id", "_n").join(lines, "file_id")
     orig_lines = lines.select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("_orig_line")
@@ -225,6 +246,12 @@ def redelivered_files(lz: Landing) -> DataFrame:
 # --------------------------------------------------------------------------- staging
 
 
+def stage_rows_for_any_target(lz: Landing) -> DataFrame:
+    """The same for every stageable file, whichever table it is meant for."""
+    rows = stage_rows(lz.headers, lz.tables.extract_lines, lz.spec)
+    return rows.select("file_id", "line_no", *lz.spec.names)
+
+
 def stage_rows_for_target(lz: Landing) -> DataFrame:
     """Staged rows (all text, bound by name) of every stageable target file."""
     return lz.staged.select("file_id", "line_no", *lz.spec.names)

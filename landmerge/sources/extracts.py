@@ -101,14 +101,9 @@ def has_col(name: str) -> str:
     return f"has_{name}"
 
 
-def stageable(headers: DataFrame, spec: TargetSpec) -> Column:
-    """A file can be staged for the target: supported, has a header, clean names usable."""
-    return (
-        F.col("fmt").isNotNull()
-        & (F.col("n_lines") > 0)
-        & F.col("names_valid")
-        & (F.col("target_table") == spec.table)
-    )
+def stageable() -> Column:
+    """A file can be staged: supported, has a header, clean names usable."""
+    return F.col("fmt").isNotNull() & (F.col("n_lines") > 0) & F.col("names_valid")
 
 
 def data_records(headers: DataFrame, extract_lines: DataFrame) -> DataFrame:
@@ -147,12 +142,12 @@ def staged_value(tokens: Column, fmt: Column, pos: Column) -> Column:
 
 
 def stage_rows(headers: DataFrame, extract_lines: DataFrame, spec: TargetSpec) -> DataFrame:
-    """All-text staged rows of every stageable file, bound to the target by name.
+    """All-text staged rows of every stageable file in ``headers``, bound to the target by name.
 
     Columns: file_id, line_no, <target columns as text>, has_<column> flags
     for the non-key columns (whether the file has that column).
     """
-    ok = headers.where(stageable(headers, spec)).select(
+    ok = headers.where(stageable()).select(
         "file_id", "fmt", "header_line_no", "n_header", *[pos_col(n) for n in spec.names]
     )
     recs = extract_lines.join(ok, "file_id").where(

@@ -29,6 +29,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise LoadError("spark.checkpoint.dir must name a folder that all executors share", ["no_shared_folder"])
         root = tempfile.mkdtemp(prefix="landmerge-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
