@@ -36,12 +36,18 @@ def word_slots(text: bytes | None) -> np.ndarray:
     return np.unique(grams >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
-def telling(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """For each slot, whether toxic documents have it clearly more or less often than others."""
+def shares_by_kind(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For other and for toxic documents: how many have each slot, and how many there are."""
     counts = np.zeros((2, 1 << SLOT_BITS))
     for row, kind in zip(rows, toxic, strict=True):
         counts[int(kind), row] += 1
-    sizes = np.maximum(1, np.bincount(toxic, minlength=2))[:, None]
+    return counts, np.bincount(toxic, minlength=2)[:, None]
+
+
+def telling(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """For each slot, whether toxic documents have it clearly more or less often than others."""
+    counts, sizes = shares_by_kind(rows, toxic)
+    sizes = np.maximum(1, sizes)
     shares, share = counts / sizes, counts.sum(axis=0) / sizes.sum()
     error = np.sqrt(share * (1 - share) * (1 / sizes).sum())
     return (counts.sum(axis=0) >= LEAST_DOCUMENTS) & (np.abs(shares[1] - shares[0]) >= LEAST_DEVIATION * error)
@@ -63,10 +69,9 @@ class OrdinalModel:
 
 def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int = GRADES) -> OrdinalModel:
     """Fit weights and ordered thresholds to documents, given as word slots, by gradient steps on the likelihood."""
-    sizes = np.array([len(r) for r in rows])
-    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
-    used = telling(rows, (grades > 0).astype(int))[flat]
-    flat, owner = flat[used], owner[used]
+    used = telling(rows, (grades > 0).astype(int))
+    rows = [row[used[row]] for row in rows]
+    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(row) for row in rows])
     weights = np.zeros(1 << SLOT_BITS)
     # The first threshold and the logarithms of the steps to the next ones keep the order.
     free = np.r_[1.0, np.zeros(n_grades - 2)]
@@ -99,8 +104,8 @@ def severity_grades(rows: list[np.ndarray], toxic: np.ndarray, n_grades: int = G
     documents as among the others.  The toxic documents are split evenly into
     the grades above 0 by how many marked words they have.
     """
-    counts = [np.bincount(np.concatenate([np.zeros(0, np.int64), *(r for r, t in zip(rows, toxic, strict=True) if t == kind)]), minlength=1 << SLOT_BITS) for kind in (0, 1)]
-    rates = [(c + 0.5) / (np.sum(toxic == kind) + 1) for kind, c in enumerate(counts)]
+    counts, sizes = shares_by_kind(rows, toxic)
+    rates = (counts + 0.5) / (sizes + 1)
     marked = (rates[1] >= 10 * rates[0]) & (counts[1] > 2)
     found = np.array([marked[r].sum() for r in rows])
     bounds = np.quantile(found[toxic == 1], np.arange(1, n_grades - 1) / (n_grades - 1)) if toxic.any() else np.zeros(n_grades - 2)
@@ -125,7 +130,7 @@ def fit_labelled(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     toxic = rows["toxic"].to_numpy(np.int64)
     if not len(rows) or toxic.min() == toxic.max():
         return OrdinalModel(np.zeros(1 << SLOT_BITS, np.float32), np.full(GRADES - 1, 40.0 if not toxic.any() else -40.0))
-    slots = [np.asarray(r, np.int64) for r in rows["slots"]]
+    slots = [np.asarray(r, np.int32) for r in rows["slots"]]
     return fit(slots, severity_grades(slots, toxic))
 
 
