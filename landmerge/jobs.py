@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landmerge.plans import merges, reports
+from landmerge.plans import history, merges, reports
+from landmerge.plans.arrivals import apply_arrivals
 from landmerge.plans.landing import Landing
-from landmerge.plans.load import LoadSession, run_records_for_all, write_dml_records
+from landmerge.plans.load import AuditLogs, LoadSession, run_records_for_all, write_dml_records
 from landmerge.sources import store
+from landmerge.sources.partitioned import YearlyTable
 from landmerge.spec import LoadError
 
 TARGET = "contacts"
@@ -84,6 +86,10 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- staging
 
 
+def _staging(spark: SparkSession) -> store.StagingTable:
+    return store.StagingTable(store.Catalog.create(spark, store.new_run_folder(spark, "stage")), TARGET)
+
+
 def stage_extract(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
     """Stage one file into the target's staging table (replacing it) and read it back."""
     lz = _lz(spark, folder, file_id)
@@ -92,15 +98,13 @@ def stage_extract(spark: SparkSession, folder: str, file_id: int = 1) -> DataFra
         raise LoadError(f"file {file_id} is not in the landing zone", ["missing_file"])
     if fmt[0]["fmt"] is None:
         raise LoadError(f"file {file_id} has an unsupported extension", ["unsupported_extension"])
-    sess = LoadSession.start(lz, "stage")
-    return sess.staging.replace(reports.stage_rows_for_any_target(lz))
+    return _staging(spark).replace(reports.stage_rows_for_any_target(lz))
 
 
 def stage_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append every target extract, bound by name, into one staging table and read it back."""
     lz = _lz(spark, folder)
-    sess = LoadSession.start(lz, "stage")
-    return sess.staging.append(reports.stage_rows_for_target(lz))
+    return _staging(spark).append(reports.stage_rows_for_target(lz))
 
 
 def align_by_name(spark: SparkSession, folder: str, extra: str = "error") -> DataFrame:
@@ -285,16 +289,13 @@ def publish_target(spark: SparkSession, folder: str, file_id: int = 1) -> DataFr
 def load_run_records(spark: SparkSession, folder: str) -> DataFrame:
     """One run record per landed file, each judged alone, appended to the program log."""
     lz = _lz(spark, folder)
-    sess = LoadSession.start(lz, "runs")
-    return run_records_for_all(lz, sess.logs)
+    return run_records_for_all(lz, AuditLogs.under(store.new_run_folder(spark, "runs")))
 
 
 def append_delimited_log(spark: SparkSession, folder: str) -> DataFrame:
     """DML records of every file that loads on its own, appended to a log and read back."""
     lz = _lz(spark, folder)
     logs_root = store.new_run_folder(spark, "log")
-    from landmerge.plans.load import AuditLogs
-
     logs = AuditLogs.under(logs_root)
     counts = reports.merge_counts(lz)
     rec = counts.select(
@@ -306,9 +307,55 @@ def append_delimited_log(spark: SparkSession, folder: str) -> DataFrame:
     return logs.dml(spark)
 
 
+def publish_partitioned_target(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
+    """Load one file into a target stored by version year, rewriting only the years it touches."""
+    lz = _lz(spark, folder, file_id)
+    stored = YearlyTable.create(store.new_run_folder(spark, "yearly"), lz.target, lz.spec)
+    if lz.outcome_of(file_id)["succeeded"]:
+        stored.merge(lz.file_rows(file_id))
+    return stored.read()
+
+
+def reconcile_with_export(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
+    """Keys on which the target disagrees with a full export after loading it, and how."""
+    return history.export_differences(_lz(spark, folder, file_id), file_id)
+
+
+def profile_landing_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """What the landed files bring for each table and column, to choose types and lengths."""
+    return reports.profile_columns(_lz(spark, folder))
+
+
 # ----------------------------------------------------------------- arrival-order replay
 
 
+def newest_contact_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest values of every contact, whatever order the files arrived in."""
+    return history.newest_state(_lz(spark, folder))
+
+
+def contact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every contact, with the file that brought it and the time it was current."""
+    return history.version_history(_lz(spark, folder))
+
+
+def back_out_file(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
+    """The contacts to delete, insert or rewrite so that one file leaves no trace."""
+    return history.without_file(_lz(spark, folder), file_id)
+
+
+def resume_stored_target(spark: SparkSession, folder: str, cutoff: str = "2026-07-01 00:00:00 UTC") -> DataFrame:
+    """Load the files that landed before ``cutoff``, then reopen the stored target by its folder
+    and load the rest, as scheduled runs do."""
+    lz = _lz(spark, folder)
+    files = lz.tables.landed_files
+    stored_in = LoadSession.start(lz, "scheduled").folder
+    for run, landed in enumerate([files.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp")), files]):
+        session = LoadSession.open(spark, stored_in, TARGET)
+        apply_arrivals(session, lz, landed, f"run-{run}")
+    return session.target.read()
+
+
 def replay_landing_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the target by replaying every landed file in arrival order; publish once."""
     from landmerge.plans.replay import replay

@@ -54,7 +54,7 @@ def typed_rows(staged: DataFrame, spec: TargetSpec) -> DataFrame:
         parsed.alias(ver),
     )
     typed = fence(typed)
-    return typed.withColumn("version_ok", F.col("version_text").isNull() | F.col(ver).isNotNull()).drop("_parsed")
+    return typed.withColumn("version_ok", F.col("version_text").isNull() | F.col(ver).isNotNull())
 
 
 def action_of(spec: TargetSpec, stored_version: str = "stored_version", exists: str = "stored_exists"):

@@ -70,11 +70,11 @@ def instance_name(spark: SparkSession) -> str:
     return f"{spark.sparkContext.appName}@{spark.sparkContext.applicationId}"
 
 
-def write_dml_records(spark: SparkSession, logs: AuditLogs, results: DataFrame) -> None:
+def write_dml_records(spark: SparkSession, logs: AuditLogs, results: DataFrame, batch: str = "") -> None:
     """Append DML records; ``results`` has Table, UpdatedRows, InsertedRows."""
     rec = results.select(
         F.current_timestamp().alias("Timestamp"),
-        F.lit(instance_name(spark)).alias("Instance"),
+        F.lit(f"{instance_name(spark)} {batch}".strip()).alias("Instance"),
         F.col("Table").cast("string"),
         F.col("UpdatedRows").cast("bigint"),
         F.col("InsertedRows").cast("bigint"),
@@ -190,6 +190,13 @@ class LoadSession:
         target = store.StoredTable(catalog, lz.spec.table).create(conform(lz.target, lz.spec))
         return cls(spark, folder, catalog, target, store.StagingTable(catalog, lz.spec.table), AuditLogs.under(folder))
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, table: str) -> "LoadSession":
+        """Go on with the target and the logs that an earlier process stored in ``folder``."""
+        catalog = store.Catalog.create(spark, folder)
+        target = store.StoredTable(catalog, table).open()
+        return cls(spark, folder, catalog, target, store.StagingTable(catalog, table), AuditLogs.under(folder))
+
     def load(self, lz: Landing, file_id: int) -> LoadResult:
         return run_load(lz, file_id, self.target, self.staging, self.logs)
 
@@ -230,5 +237,3 @@ def run_records_for_all(lz: Landing, logs: AuditLogs) -> DataFrame:
         F.col("LogMessage").startswith("Info:").alias("succeeded"),
         "LogMessage",
     )
-
-

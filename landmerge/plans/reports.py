@@ -13,7 +13,7 @@ from landmerge.functions import text
 from landmerge.operators import classify as cl
 from landmerge.plans.landing import Landing
 from landmerge.plans.status import key_groups
-from landmerge.sources.extracts import CSV, TSV, has_col, pos_col, stage_rows, staged_value
+from landmerge.sources.extracts import CSV, TSV, has_col, pos_col, stage_rows, stageable, staged_value
 
 # --------------------------------------------------------------------------- headers
 
@@ -157,6 +157,42 @@ def read_landing_zone(lz: Landing) -> DataFrame:
     )
 
 
+def profile_columns(lz: Landing) -> DataFrame:
+    """Per target table and column name what the landed values look like.
+
+    Values are counted first, so that each different value is examined once and
+    a frequent one adds one row per task to the shuffle.
+    """
+    named = lz.headers.where(stageable()).select(
+        "file_id", "target_table", F.transform("clean_names", F.lower).alias("_names")
+    )
+    keys = ["target_table", "column_name"]
+    files = named.select("target_table", F.explode("_names").alias("column_name")).groupBy(keys).agg(
+        F.count("*").alias("files")
+    )
+    cells = lz.records.join(named, "file_id").select(
+        "target_table", "fmt", "tokens", F.posexplode("_names").alias("_p", "column_name")
+    )
+    value = staged_value(F.col("tokens"), F.col("fmt"), F.col("_p") + 1)
+    values = cells.select(*keys, value.alias("_v")).groupBy(*keys, "_v").agg(F.count("*").alias("_n"))
+
+    def times(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
+    found = values.groupBy(keys).agg(
+        F.sum("_n").alias("records"),
+        times(F.col("_v").isNull()).alias("nulls"),
+        F.count("_v").alias("distinct_values"),
+        F.max(F.char_length("_v")).alias("max_length"),
+        times(F.col("_v").rlike(r"\A[0-9]+\z")).alias("whole_numbers"),
+        times(text.parse_version(F.col("_v")).isNotNull()).alias("dates"),
+    )
+    none_if_empty = ["records", "nulls", "distinct_values", "whole_numbers", "dates"]
+    return files.join(found, keys, "left").fillna(0, none_if_empty).select(
+        *keys, "files", "records", "nulls", "distinct_values", "max_length", "whole_numbers", "dates"
+    )
+
+
 # Repeated data records per file, in SQL over extract_lines.
 DUPLICATE_RECORDS_SQL = """
 WITH f AS (SELECT file_id, min(line_no) AS first_no FROM extract_lines GROUP BY file_id)

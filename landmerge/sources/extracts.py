@@ -54,12 +54,11 @@ def file_headers(landed_files: DataFrame, extract_lines: DataFrame, spec: Target
     n_header, extra_names, pos_<column> for every target column (0 when
     the file lacks it).
     """
-    first = extract_lines.groupBy("file_id").agg(
-        F.min(F.struct("line_no", "line")).alias("_first"),
-        F.count(F.lit(1)).alias("n_lines"),
-    )
+    # Only numbers are aggregated over all records; the few header texts are fetched by join.
+    first = extract_lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"), F.count("*").alias("n_lines"))
+    first = extract_lines.join(first, ["file_id", "line_no"]).dropDuplicates(["file_id"])
     files = file_formats(landed_files).join(first, "file_id", "left")
-    header_line = text.strip_bom(F.col("_first.line"))
+    header_line = text.strip_bom(F.col("line"))
     raw = field_values(split_record(header_line, F.col("fmt")), F.col("fmt"))
     files = files.select(
         "file_id",
@@ -68,8 +67,8 @@ def file_headers(landed_files: DataFrame, extract_lines: DataFrame, spec: Target
         "landed_at",
         "fmt",
         F.coalesce(F.col("n_lines"), F.lit(0)).alias("n_lines"),
-        F.col("_first.line_no").alias("header_line_no"),
-        F.col("_first.line").alias("header_line"),
+        F.col("line_no").alias("header_line_no"),
+        F.col("line").alias("header_line"),
         raw.alias("raw_names"),
     )
     clean = F.transform(F.col("raw_names"), text.clean_name)

@@ -1,9 +1,11 @@
 """Stored tables: the target, its staging table and the audit logs.
 
 Parquet tables have no row-level UPDATE, so a published state is written
-to a fresh folder and the catalog table is pointed at it with
+to a fresh folder.  One row added to the table's list of commits then makes
+it the current state, and the catalog table is pointed at it with
 ``ALTER TABLE ... SET LOCATION``: readers see the old or the new folder,
-never a mix, and a failed write leaves the old state in place.
+never a mix, and a failed write leaves the old state in place.  The list
+outlasts the session, so a later process finds the newest state by folder.
 
 All folders live under a run folder inside the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``), never on a machine-local
@@ -18,6 +20,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landmerge.spec import LoadError
@@ -60,26 +63,42 @@ class Catalog:
         return f"{self.database}.{table}"
 
 
+COMMIT_SCHEMA = "version BIGINT, state STRING, batch STRING"
+
+#: States that stay on disk: the current one and those before it that a reader may still use.
+KEPT_STATES = 2
+
+
 class StoredTable:
-    """A catalog table whose state is replaced whole by switching its location."""
+    """A stored table whose state is replaced whole.
+
+    Older states written by this object are removed once ``KEPT_STATES``
+    newer or equal ones exist; those of earlier processes are left alone.
+    """
 
     def __init__(self, catalog: Catalog, table: str):
         self.catalog = catalog
         self.spark = catalog.spark
         self.table = table
         self.name = catalog.qualified(table)
-        self.version = 0
+        self.root = f"{catalog.folder}/tables/{table}"
+        self._written: list[str] = []
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def _location(self, version: int) -> str:
-        return f"{self.catalog.folder}/tables/{self.table}/v{version:05d}"
+    def commits(self) -> DataFrame:
+        """Every published state: its number, its folder's name and the batch that made it."""
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
 
     def create(self, df: DataFrame) -> "StoredTable":
-        loc = self._location(0)
-        df.write.mode("errorifexists").parquet(loc)
-        self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{loc}'")
+        self._write(df, 0, new_state_name(), None)
+        return self.open()
+
+    def open(self) -> "StoredTable":
+        """Enter the newest stored state in this session's catalog."""
+        newest = self.commits().orderBy(F.desc("version")).first()
+        self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{self.root}/{newest['state']}'")
         return self
 
     def read(self) -> DataFrame:
@@ -87,15 +106,35 @@ class StoredTable:
             raise LoadError(f"target table {self.name} does not exist", ["missing_target"])
         return self.spark.table(self.name)
 
-    def publish(self, df: DataFrame) -> None:
-        """Write ``df`` to a new folder, then point the table at it in one step."""
+    def publish(self, df: DataFrame, batch: str | None = None, state: str | None = None) -> None:
+        """Make ``df`` the new state.
+
+        ``batch`` names the work behind it, so that a repeated attempt can tell
+        that it was done; ``state`` is a name from ``new_state_name``.
+        """
         if not self.exists():
             raise LoadError(f"target table {self.name} does not exist", ["missing_target"])
-        self.version += 1
-        loc = self._location(self.version)
-        df.write.mode("errorifexists").parquet(loc)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{loc}'")
+        state = state or new_state_name()
+        self._write(df, self.commits().agg(F.max("version")).first()[0] + 1, state, batch)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{self.root}/{state}'")
         self.spark.catalog.refreshTable(self.name)
+        while len(self._written) > KEPT_STATES:
+            remove_folder(self.spark, f"{self.root}/{self._written.pop(0)}")
+
+    def _write(self, df: DataFrame, version: int, state: str, batch: str | None) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.root}/{state}")
+        commit = self.spark.createDataFrame([(version, state, batch)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        self._written.append(state)
+
+
+def new_state_name() -> str:
+    return f"state-{uuid.uuid4().hex[:12]}"
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 class StagingTable:

@@ -79,14 +79,6 @@ class TargetSpec:
         lowered = name.lower()
         return next(c for c in self.columns if c.name.lower() == lowered)
 
-    def schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField(c.name, c.spark_type(), c.nullable) for c in self.columns]
-        )
-
-    def text_schema(self) -> T.StructType:
-        return T.StructType([T.StructField(c.name, T.StringType(), True) for c in self.columns])
-
     def fits(self, prefix: str = "") -> Column:
         """True when no text value is longer than its column's limit."""
         checks = [
