@@ -5,9 +5,11 @@ sequence length and not the number of documents.  A configuration says how
 many pieces of each length one sequence holds.  The linear program asks for
 as few sequences as cover the histogram.  Multiplicative weights solve it:
 lengths that are covered less than others gain value, and a knapsack dynamic
-program finds the configuration of the highest value.  Whole copies of the
-configurations are used, what they leave is planned again, and the last few
-pieces go where they fit best.
+program finds the configuration of the highest value.  The configurations are
+used in whole copies, and what they leave goes where it fits best.
+
+The program does well where many pieces share few lengths, best fit where
+lengths are many and mixed, so the plan is the better of the two.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ import numpy as np
 
 ROUNDS = 100
 RATE = 4.0
-#: Sequences that may be left to plan piece by piece.
-LAST_SEQUENCES = 200_000
+
+#: Configurations and how often to use each.
+Plan = list[tuple[Counter, int]]
 
 
 def best_configuration(values: np.ndarray, capacity: int) -> Counter:
@@ -56,46 +59,48 @@ def solve_program(counts: np.ndarray, capacity: int) -> list[Counter]:
     return chosen
 
 
-def best_fit(counts: np.ndarray, capacity: int) -> list[Counter]:
-    """Longest pieces first, each into the fullest sequence that still takes it."""
-    room: list[list[Counter]] = [[] for _ in range(capacity + 1)]
-    free = np.zeros(capacity + 1, bool)
-    free[capacity] = True
-    for length in np.flatnonzero(counts)[::-1].tolist():
-        for _ in range(int(counts[length])):
-            at = length + int(free[length:].argmax())
-            one = room[at].pop() if room[at] else Counter()
-            free[at] = bool(room[at]) or at == capacity
-            one[length] += 1
-            room[at - length].append(one)
-            free[at - length] = True
-    return [one for same in room for one in same]
-
-
-def plan(counts: np.ndarray, capacity: int) -> list[tuple[Counter, int]]:
-    """Configurations and how often to use each; together they hold exactly ``counts`` pieces by length.
-
-    Configurations that fill a sequence are used first, where there are pieces
-    for all the copies that the program asks for.  Others come in
-    only while more than LAST_SEQUENCES are left to plan.
+def best_fit(counts: np.ndarray, capacity: int) -> Plan:
+    """Longest pieces first, each into the fullest sequence that still takes it.
+
+    Sequences that hold the same are filled together, so the cost does not grow with the number of pieces.
     """
-    lengths, left, full = np.arange(len(counts)), counts.astype(np.int64).copy(), True
-    used = [(Counter({capacity: 1}), int(left[capacity]))] if left[capacity] else []
-    left[capacity] = 0
-    while left.any():
-        before, bins = left.sum(), left @ lengths / capacity
-        for one in solve_program(left, capacity):
-            if full and sum(length * n for length, n in one.items()) < capacity:
-                continue
-            times = min(int(bins / ROUNDS), *(int(left[length]) // n for length, n in one.items()))
-            if times and (times >= int(bins / ROUNDS) or not full):
-                used.append((one, times))
-                for length, n in one.items():
-                    left[length] -= n * times
-        many = left @ lengths / capacity > LAST_SEQUENCES
-        if left.sum() > (0.95 if many else 0.7) * before:
-            if not full or not many:
-                break
-            full = False
-    last = Counter(tuple(sorted(one.items())) for one in best_fit(left, capacity))
-    return used + [(Counter(dict(one)), times) for one, times in last.items()]
+    room: list[Plan] = [[] for _ in range(capacity + 1)]
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left, at = int(counts[length]), length
+        while left:
+            while at < capacity and not room[at]:
+                at += 1
+            one, times = room[at].pop() if room[at] else (Counter(), left)
+            each = min(at // length, left)
+            filled = min(times, left // each)
+            if at < capacity and filled < times:
+                room[at].append((one, times - filled))
+            room[at - each * length].append((one + Counter({length: each}), filled))
+            left -= each * filled
+    return [group for same in room for group in same]
+
+
+def rounded_program(counts: np.ndarray, capacity: int) -> Plan:
+    """The program's configurations in whole copies, as far as there are pieces, and best fit for the rest."""
+    left, used, asked, dealt = counts.copy(), [], 0.0, 0
+    share = counts @ np.arange(len(counts)) / capacity / ROUNDS
+    for one in solve_program(counts, capacity):
+        asked += share
+        times = min(int(asked) - dealt, *(int(left[length]) // n for length, n in one.items()))
+        dealt = int(asked)
+        if times:
+            used.append((one, times))
+            for length, n in one.items():
+                left[length] -= n * times
+    return used + best_fit(left, capacity)
+
+
+def plan(counts: np.ndarray, capacity: int) -> Plan:
+    """Configurations and how often to use each; together they hold exactly ``counts`` pieces by length."""
+    left = counts.astype(np.int64)
+    whole, left[capacity] = int(left[capacity]), 0
+    used = [(Counter({capacity: 1}), whole)] if whole else []
+    if not left.any():
+        return used
+    plans = rounded_program(left, capacity), best_fit(left, capacity)
+    return used + min(plans, key=lambda groups: sum(times for _, times in groups))

@@ -56,7 +56,15 @@ def test_plan_holds_every_piece(size):
         used += times
         for length, n in one.items():
             held[length] += n * times
-    assert (held == counts).all() and used <= 1.05 * len(packing.best_fit(counts, size))
+    assert (held == counts).all() and used <= sum(times for _, times in packing.best_fit(counts, size))
+
+
+@pytest.mark.parametrize("times", [1, 200])
+def test_plan_fills_sequences_of_few_lengths(times):
+    """Best fit alone puts 51 with 27 and leaves gaps: it needs 55 sequences for every 45."""
+    counts = np.zeros(101, np.int64)
+    counts[[51, 27, 26, 23]] = 30 * times, 30 * times, 30 * times, 60 * times
+    assert sum(n for _, n in packing.plan(counts, 100)) <= 46 * times
 
 
 def test_pack_is_gapless_and_whole(spark, data_dir, tokenizer):
