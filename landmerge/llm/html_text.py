@@ -20,7 +20,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements whose content is no text for readers, or text to fill in.
-SILENT = "script style noscript template svg math iframe object textarea select option button title"
+SILENT = "template svg math object select option button"
+#: Such elements that hold plain characters up to their end tag, whatever these look like.
+RAW = "script style noscript iframe textarea title"
+#: Elements in which a tag may close itself.
+FOREIGN = "svg math"
 #: Elements that do not end a block.
 INLINE = """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter
 output progress q ruby rp rt s samp small span strike strong sub sup time tt u var wbr"""
@@ -31,7 +35,8 @@ AROUND_NAMES = """ad ads advert advertisement banner breadcrumb breadcrumbs comm
 disqus footer form header menu masthead modal nav navbar navigation newsletter notice notices popup promo promoted related
 reply replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"""
 VOID = "area base br col embed hr img input link meta param source track wbr"
-SILENT, INLINE, AROUND, AROUND_NAMES, VOID = (frozenset(x.split()) for x in (SILENT, INLINE, AROUND, AROUND_NAMES, VOID))
+SILENT, RAW, FOREIGN, INLINE = (frozenset(x.split()) for x in (SILENT, RAW, FOREIGN, INLINE))
+AROUND, AROUND_NAMES, VOID = (frozenset(x.split()) for x in (AROUND, AROUND_NAMES, VOID))
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -60,7 +65,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
     open_tags: list[tuple[str, bool]] = []  # with whether each marks what surrounds the article
-    links = around = articles = at = 0
+    links = around = articles = silent = at = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
@@ -69,9 +74,17 @@ def blocks(page: str) -> list[Block]:
             found.append(Block(text, len(text.split()), linked, around > 0, articles > 0))
         parts.clear()
 
+    def leave() -> str:
+        nonlocal links, around, articles, silent
+        last, marks = open_tags.pop()
+        links, around, articles = links - (last == "a"), around - marks, articles - (last in ("article", "main"))
+        silent -= last in SILENT
+        return last
+
     while at < len(page):
         tag = _TAG.search(page, at)
-        parts.append((page[at : tag.start() if tag else len(page)], links > 0))
+        if not silent:
+            parts.append((page[at : tag.start() if tag else len(page)], links > 0))
         if not tag:
             break
         at = tag.end()
@@ -84,19 +97,21 @@ def blocks(page: str) -> list[Block]:
             close()
         if tag[1]:
             if any(name == n for n, _ in open_tags):
-                while open_tags:
-                    last, marks = open_tags.pop()
-                    links, around, articles = links - (last == "a"), around - marks, articles - (last in ("article", "main"))
-                    if last == name:
-                        break
-        elif name in SILENT:
+                while leave() != name:
+                    pass
+        elif tag[3].endswith("/") and (name in FOREIGN or any(n in FOREIGN for n, _ in open_tags)):
+            continue
+        elif name in RAW:
             end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and name != "p":
+            if name in ("option", "optgroup") and open_tags and open_tags[-1][0] == "option":
+                leave()
             marks = name in AROUND and not (name == "header" and articles)
             marks = marks or name not in ("html", "body", "main") and names_surroundings(tag[3])
             open_tags.append((name, marks))
             links, around, articles = links + (name == "a"), around + marks, articles + (name in ("article", "main"))
+            silent += name in SILENT
     close()
     return found
 

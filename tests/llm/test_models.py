@@ -106,6 +106,22 @@ def test_main_text(spark, data_dir):
     assert page_texts(spark, os.path.join(data_dir, "sf0.001")).filter("n_chars = 0").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "above",
+    [
+        '<form><input list="x"><datalist id="x"><option value="a"><option value="b">B</datalist></form>',
+        "<select><optgroup><option>A<option>B<optgroup><option>C</select>",
+        '<svg width="1"/><math/>',
+        "<svg><title/><svg><path d='M0'/></svg><text>No</text></svg>",
+        "<div><button>Go</div>",
+    ],
+)
+def test_silent_elements_end_where_their_content_ends(above):
+    article = f"<article><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></article>"
+    for below in ("", "<select><option>Z</option></select><svg></svg>"):
+        assert html_text.main_text(f"<body>{above}{article}{below}</body>") == f"{PARAGRAPH}\n{PARAGRAPH}"
+
+
 def test_url_rules_and_trust(spark):
     link = "<a class=x href='https://{}/a'>x</a>".format
     pages = [
