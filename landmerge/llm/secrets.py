@@ -29,7 +29,9 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: The body of an armoured key, or a run of base64 (either alphabet) or hex on its own.
-ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]+-----")
+#: Inside a quoted string, as in JSON, the body's line breaks and slashes may be escaped.
+ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\s]*(?:\\+[nr/][A-Za-z0-9+/=\s]*)*)-----END [A-Z0-9 ]+-----")
+ESCAPED = re.compile(r"\\+[nr]?|\s+")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 OPENSSH = b"openssh-key-v1\0"
@@ -37,7 +39,7 @@ OPENSSH = b"openssh-key-v1\0"
 
 def decoded(text: str) -> list[bytes]:
     """What a run of hex or base64 characters may stand for."""
-    text = re.sub(r"\s+", "", text)
+    text = ESCAPED.sub("", text)
     found = []
     if re.fullmatch(r"[0-9A-Fa-f]+", text) and len(text) % 2 == 0:
         found.append(bytes.fromhex(text))
