@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from landmerge.llm.components import stored
 
 DAMPING = 0.85
-ROUNDS = 20
 #: The walks end when no host's score changes by more than this share of it.
 TOLERANCE = 1e-3
 #: A host is blocked if at least this share of its score is distrust, and more than is trust.
@@ -93,7 +92,8 @@ def walked(seeds: DataFrame, links: DataFrame) -> DataFrame:
     scores = seeds.withColumnRenamed("seed", "score")
     if steps.isEmpty():
         return scores
-    for _ in range(ROUNDS):
+    settled = False
+    while not settled:
         moved = steps.join(scores, ["walk", "host"]).select("walk", F.col("next").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("part"))
         kept = ends.select("walk", "host").join(scores, ["walk", "host"]).select("walk", "host", (F.col("score") * DAMPING).alias("part"))
         again = seeds.select("walk", "host", (F.col("seed") * (1 - DAMPING)).alias("part"))
@@ -101,9 +101,7 @@ def walked(seeds: DataFrame, links: DataFrame) -> DataFrame:
         new = stored(new)
         apart = new.join(scores.withColumnRenamed("score", "old"), ["walk", "host"], "left")
         changed = apart.filter(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))) > TOLERANCE * F.col("score"))
-        scores = new
-        if changed.isEmpty():
-            break
+        scores, settled = new, changed.isEmpty()
     return scores
 
 

@@ -149,6 +149,13 @@ def test_url_rules_and_trust(spark):
     assert [found[i].verdict for i in (9, 11, 12)] == ["block", "block", "allow"]
 
 
+def test_walks_go_on_until_they_settle(spark):
+    seeds = spark.createDataFrame([("trust", "a", 1.0)], "walk STRING, host STRING, seed DOUBLE")
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "source STRING, target STRING, n BIGINT")
+    found = {r.host: r.score for r in host_trust.walked(seeds, links).collect()}
+    assert found == pytest.approx({"a": 0.15 / (1 - 0.85**2), "b": 0.15 * 0.85 / (1 - 0.85**2)}, rel=0.01)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
