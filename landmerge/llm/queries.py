@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landmerge.llm import decontamination, host_trust, html_text, importance, prefix_tokens, quality_rules, secrets, sequences, simhash, toxicity
+from landmerge.llm import (
+    decontamination,
+    host_trust,
+    html_text,
+    importance,
+    mixture,
+    prefix_tokens,
+    quality_rules,
+    ranked_search,
+    secrets,
+    sequences,
+    simhash,
+    toxicity,
+)
 from landmerge.sources.tables import table_path
 
 TOKEN_LIMIT = 1024
@@ -82,3 +95,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each web page, by url rules and by the trust of its host."""
     return host_trust.judged(_read(spark, folder, "pages"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    return mixture.mix(_read(spark, folder, "documents"))
