@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows over all cores by ``keys`` where they come in far fewer pieces than there are cores.
+
+    A small file is read in one piece, and parsing it there would leave the
+    other cores idle.  Large tables have more pieces than cores and stay as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if 2 * df.rdd.getNumPartitions() <= cores else df
+
+
 def fence(df: DataFrame) -> DataFrame:
     """Stop filters above from being rewritten into the expressions below.
 

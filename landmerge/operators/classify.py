@@ -85,5 +85,8 @@ def classify(staged: DataFrame, target: DataFrame, spec: TargetSpec) -> DataFram
         F.col(ver).alias("stored_version"),
         F.lit(True).alias("stored_exists"),
     )
-    joined = typed.join(stored, typed[key] == stored["_stored_key"], "left").drop("_stored_key")
+    # Rows without a key match nothing; a number of their own keeps them out of one partition.
+    spare = F.coalesce(typed[key], -F.abs(F.hash("file_id", "line_no").cast("bigint")))
+    matched = (spare == stored["_stored_key"]) & typed[key].isNotNull()
+    joined = typed.join(stored, matched, "left").drop("_stored_key")
     return joined.withColumn("action", action_of(spec))

@@ -46,13 +46,12 @@ def load_appended(lz: Landing, file_ids: Sequence[int] | None = None) -> DataFra
     if ok:
         batch = table.withColumn("file_id", F.lit(BATCH_ID).cast("bigint"))
         classified = cl.classify(batch, sess.target.read(), spec)
-        ok = status.row_problems(classified, spec).isEmpty()
+        facts = status.row_facts(classified, spec).first()
+        ok = not (facts and facts["row_problems"])
     if ok:
         changes = classified.where(F.col("action").isin(cl.INSERT, cl.UPDATE))
-        counts = changes.agg(
-            F.count_if(F.col("action") == cl.UPDATE).alias("UpdatedRows"),
-            F.count_if(F.col("action") == cl.INSERT).alias("InsertedRows"),
-        ).withColumn("Table", F.lit(spec.table))
+        updated, inserted = (facts["update_rows"], facts["insert_rows"]) if facts else (0, 0)
+        counts = spark.createDataFrame([(spec.table, updated, inserted)], "Table STRING, UpdatedRows BIGINT, InsertedRows BIGINT")
         sess.target.publish(apply_changes(conform(sess.target.read(), spec), changes, spec))
         write_dml_records(spark, sess.logs, counts)
     sess.staging.drop()

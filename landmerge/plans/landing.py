@@ -3,8 +3,9 @@
 ``Landing`` holds the opened tables and builds, lazily and once, the
 shared plans: headers, staged rows, classified rows, per-file problems and
 per-file outcomes ("does this file load on its own against the current
-target?").  The frames are plain lazy plans; nothing is cached, so each
-job's plan is optimised end to end (column pruning reaches the scans).
+target?").  Headers, one row per file, are found once and stored; all else
+is a lazy plan, so each job's plan is optimised end to end (column pruning
+reaches the scans).
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ from pyspark.sql import functions as F
 
 from landmerge.operators import classify as cl
 from landmerge.plans import status
-from landmerge.sources import extracts
+from landmerge.sources import extracts, store
 from landmerge.sources.tables import LandingTables, open_tables
 
 
 class Landing:
-    def __init__(self, tables: LandingTables):
+    def __init__(self, tables: LandingTables, headers: DataFrame | None = None):
         self.tables = tables
         self.spec = tables.spec
+        self._headers = headers
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, target: str = "contacts") -> "Landing":
@@ -34,7 +36,7 @@ class Landing:
         """The same landing zone judged against another state of the target."""
         t = self.tables
         return Landing(
-            LandingTables(t.landed_files, t.extract_lines, t.target_columns, target, t.spec)
+            LandingTables(t.landed_files, t.extract_lines, t.target_columns, target, t.spec), self.headers
         )
 
     def only(self, files: DataFrame | Sequence[int]) -> "Landing":
@@ -62,7 +64,10 @@ class Landing:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return extracts.file_headers(self.tables.landed_files, self.tables.extract_lines, self.spec)
+        if self._headers is not None:
+            return self._headers
+        found = extracts.file_headers(self.tables.landed_files, self.tables.extract_lines, self.spec)
+        return store.saved(found, "headers")
 
     @cached_property
     def records(self) -> DataFrame:
@@ -93,14 +98,10 @@ class Landing:
     def file_blockers(self) -> DataFrame:
         return status.load_blockers(self.file_problems, self.spec)
 
-    @cached_property
-    def row_problems(self) -> DataFrame:
-        return status.row_problems(self.classified, self.spec)
-
     @cached_property
     def outcomes(self) -> DataFrame:
-        """Per landed file: file_id, path, target_table, landed_at, failures, succeeded."""
-        return status.load_outcomes(self.file_blockers, self.row_problems)
+        """Per landed file: file_id, path, target_table, landed_at, failures, succeeded and its row counts."""
+        return status.load_outcomes(self.file_blockers, status.row_facts(self.classified, self.spec))
 
     def file_rows(self, file_id: int) -> DataFrame:
         return self.classified.where(F.col("file_id") == file_id)

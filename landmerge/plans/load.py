@@ -127,18 +127,15 @@ def run_load(
             raise LoadError(res.message, res.failures)
         staged = staging.replace(zone.staged.where(F.col("file_id") == file_id))
         classified = cl.classify(staged, current, spec)
-        row_probs = status.row_problems(classified, spec).collect()
-        failures = sorted(set(blockers) | set(row_probs[0]["row_problems"] if row_probs else []))
+        facts = status.row_facts(classified, spec).first()
+        failures = sorted(set(blockers) | set(facts["row_problems"] if facts else []))
         if failures:
             res = LoadResult(table, file_id, False, failures=failures)
             _log_run(spark, logs, res)
             raise LoadError(res.message, res.failures)
         changes = classified.where(F.col("action").isin(cl.INSERT, cl.UPDATE))
-        counts = changes.agg(
-            F.count_if(F.col("action") == cl.UPDATE).alias("u"),
-            F.count_if(F.col("action") == cl.INSERT).alias("i"),
-        ).collect()[0]
-        res = LoadResult(table, file_id, True, int(counts["u"]), int(counts["i"]))
+        updated, inserted = (facts["update_rows"], facts["insert_rows"]) if facts else (0, 0)
+        res = LoadResult(table, file_id, True, updated, inserted)
         if res.updated_rows or res.inserted_rows:
             target.publish(apply_changes(conform(current, spec), changes, spec))
         write_dml_records(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landmerge.functions import text
 from landmerge.operators import classify as cl
 from landmerge.plans.landing import Landing
-from landmerge.plans.status import key_groups
+from landmerge.plans.status import COUNTS, key_groups
 from landmerge.sources.extracts import CSV, TSV, has_col, pos_col, stage_rows, stageable, staged_value
 
 # --------------------------------------------------------------------------- headers
@@ -466,25 +466,9 @@ def payload_violations(lz: Landing) -> DataFrame:
 # --------------------------------------------------------------------------- per-file outcomes
 
 
-def action_counts(lz: Landing) -> DataFrame:
-    """Per file with staged rows: counts of each action."""
-    return lz.classified.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.count_if(F.col("action") == cl.REJECTED).alias("rejected_rows"),
-        F.count_if(F.col("action") == cl.INVALID).alias("invalid_rows"),
-        F.count_if(F.col("action") == cl.UNCHANGED).alias("unchanged_rows"),
-        F.count_if(F.col("action") == cl.UPDATE).alias("update_rows"),
-        F.count_if(F.col("action") == cl.INSERT).alias("insert_rows"),
-    )
-
-
 def file_load_summary(lz: Landing) -> DataFrame:
-    counts = action_counts(lz)
-    out = lz.outcomes.select("file_id", "succeeded").join(counts, "file_id", "left")
-    cols = ["staged_rows", "rejected_rows", "invalid_rows", "unchanged_rows", "update_rows", "insert_rows"]
-    return out.select(
-        "file_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols], "succeeded"
-    )
+    """Per landed file its staged rows by action, and whether it loads on its own."""
+    return lz.outcomes.select("file_id", "staged_rows", *COUNTS, "succeeded")
 
 
 def merge_counts(lz: Landing) -> DataFrame:

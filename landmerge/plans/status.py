@@ -6,7 +6,7 @@ Two kinds of problems stop a load:
   (``file_problems``): unsupported extension, empty file, unknown target,
   unusable header names, missing key or version column, columns the target
   lacks, and TSV records with the wrong field count;
-* row-level ones, known after classification (``row_problems``): invalid
+* row-level ones, known after classification (``row_facts``): invalid
   keys or dates, a new key on two rows, two rows updating one key, and a
   written value longer than its column allows.
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landmerge.operators.classify import INSERT, INVALID, UPDATE
+from landmerge.operators.classify import INSERT, INVALID, REJECTED, UNCHANGED, UPDATE
 from landmerge.sources.extracts import TSV, data_records, pos_col
 from landmerge.spec import TargetSpec
 
@@ -107,37 +107,50 @@ def key_groups(classified: DataFrame, spec: TargetSpec) -> DataFrame:
     )
 
 
-def row_problems(classified: DataFrame, spec: TargetSpec) -> DataFrame:
-    """One row per file with a row-level problem: file_id, row_problems (sorted codes)."""
+#: Columns of ``row_facts`` that count rows, with the action they count.
+COUNTS = {
+    "rejected_rows": REJECTED,
+    "invalid_rows": INVALID,
+    "unchanged_rows": UNCHANGED,
+    "update_rows": UPDATE,
+    "insert_rows": INSERT,
+}
+
+
+def row_facts(classified: DataFrame, spec: TargetSpec) -> DataFrame:
+    """One row per file with staged rows: its number of rows by action, and ``row_problems`` (sorted codes).
+
+    Rows are summed up by file and key first, then by file, so that counts
+    and repeated keys come from one pass over the records.
+    """
     key = spec.key
-    written = F.col("action").isin(INSERT, UPDATE)
-    per_row = classified.groupBy("file_id").agg(
-        F.max(
-            (F.col("action") == INVALID) & (F.col(key).isNull())
-        ).alias("_bad_key"),
-        F.max((F.col("action") == INVALID) & F.col(key).isNotNull() & ~F.col("version_ok")).alias(
-            "_bad_date"
-        ),
-        F.max(written & ~spec.fits()).alias("_too_long"),
+    action = F.col("action")
+    per_key = classified.groupBy("file_id", key).agg(
+        F.count("*").alias("staged_rows"),
+        *[F.count_if(action == value).alias(name) for name, value in COUNTS.items()],
+        F.max((action == INVALID) & F.col(key).isNull()).alias("_bad_key"),
+        F.max((action == INVALID) & F.col(key).isNotNull() & ~F.col("version_ok")).alias("_bad_date"),
+        F.max(action.isin(INSERT, UPDATE) & ~spec.fits()).alias("_too_long"),
     )
-    groups = key_groups(classified, spec).groupBy("file_id").agg(
-        F.max(F.col("n_insert") >= 2).alias("_dup_new"),
-        F.max(F.col("n_update") >= 2).alias("_conflict"),
+    facts = per_key.groupBy("file_id").agg(
+        *[F.sum(name).alias(name) for name in ("staged_rows", *COUNTS)],
+        *[F.max(name).alias(name) for name in ("_bad_key", "_bad_date", "_too_long")],
+        F.max(F.col("insert_rows") >= 2).alias("_dup_new"),
+        F.max(F.col("update_rows") >= 2).alias("_conflict"),
     )
-    both = per_row.join(groups, "file_id", "full")
     codes = _codes(
-        (F.coalesce(F.col("_bad_key"), F.lit(False)), INVALID_KEY),
-        (F.coalesce(F.col("_bad_date"), F.lit(False)), INVALID_DATE),
-        (F.coalesce(F.col("_dup_new"), F.lit(False)), DUPLICATE_NEW_KEY),
-        (F.coalesce(F.col("_conflict"), F.lit(False)), UPDATE_CONFLICT),
-        (F.coalesce(F.col("_too_long"), F.lit(False)), VALUE_TOO_LONG),
+        (F.col("_bad_key"), INVALID_KEY),
+        (F.col("_bad_date"), INVALID_DATE),
+        (F.col("_dup_new"), DUPLICATE_NEW_KEY),
+        (F.col("_conflict"), UPDATE_CONFLICT),
+        (F.col("_too_long"), VALUE_TOO_LONG),
     )
-    return both.select("file_id", codes.alias("row_problems")).where(F.size("row_problems") > 0)
+    return facts.select("file_id", "staged_rows", *COUNTS, codes.alias("row_problems"))
 
 
-def load_outcomes(file_blockers: DataFrame, row_probs: DataFrame) -> DataFrame:
-    """Per landed file: file_id, target_table, failures (sorted codes), succeeded."""
-    out = file_blockers.join(row_probs, "file_id", "left")
+def load_outcomes(file_blockers: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per landed file: file_id, path, target_table, landed_at, failures (sorted codes), succeeded and its counts."""
+    out = file_blockers.join(facts, "file_id", "left")
     failures = F.array_sort(
         F.array_distinct(F.concat(F.col("blockers"), F.coalesce(F.col("row_problems"), F.array().cast("array<string>"))))
     )
@@ -148,4 +161,5 @@ def load_outcomes(file_blockers: DataFrame, row_probs: DataFrame) -> DataFrame:
         "landed_at",
         failures.alias("failures"),
         (F.size(failures) == 0).alias("succeeded"),
+        *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name in ("staged_rows", *COUNTS)],
     )

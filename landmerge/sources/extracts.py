@@ -11,9 +11,9 @@ Everything below is a plan over those two tables:
 * ``stage_rows``    -- records bound to the target's columns *by name*, as
   all-text values, which is what a staging table holds.
 
-Nothing is collected: headers are one row per file and are joined back to
-the records by ``file_id`` (a broadcast when the listing is small, a
-skew-split sort-merge join otherwise, both picked by AQE at run time).
+Nothing is collected: headers are one row per file, stored once by the
+landing zone, and are joined back to the records by ``file_id`` (a broadcast
+when that table is small, a skew-split sort-merge join otherwise).
 """
 
 from __future__ import annotations

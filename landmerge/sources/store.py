@@ -45,6 +45,13 @@ def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_root(spark)}/landmerge/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once and read back from a run folder, so that plans know how large it is."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @dataclass
 class Catalog:
     """A database of its own for one run's tables."""

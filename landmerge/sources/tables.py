@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landmerge.functions.plan import spread
 from landmerge.spec import TargetSpec, read_spec
 
 
@@ -35,7 +36,7 @@ def open_tables(spark: SparkSession, folder: str, target: str = "contacts") -> L
     target_columns = read(table_path(folder, "target_columns"))
     return LandingTables(
         landed_files=read(table_path(folder, "landed_files")),
-        extract_lines=read(table_path(folder, "extract_lines")),
+        extract_lines=spread(read(table_path(folder, "extract_lines")), "file_id", "line_no"),
         target_columns=target_columns,
         target=read(table_path(folder, target)),
         spec=read_spec(target_columns, target),

@@ -29,7 +29,7 @@ def test_version_takes_one_space_before_the_time(spark):
 def test_one_file_is_filtered_at_the_scan(spark, data_dir):
     zone = Landing.open(spark, os.path.join(data_dir, "sf0.001")).only([1])
     plan = zone.classified._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.split("\n") if "FileScan" in line and "line_no" in line]
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "extract_lines" in line]
     assert scans and all("EqualTo(file_id,1)" in line for line in scans)
 
 
