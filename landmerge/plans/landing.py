@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from landmerge.operators import classify as cl
 from landmerge.plans import status
-from landmerge.sources import extracts, store
+from landmerge.sources import extracts, files, store
 from landmerge.sources.tables import LandingTables, open_tables
+from landmerge.spec import read_spec
 
 
 class Landing:
@@ -32,6 +33,22 @@ class Landing:
     def open(cls, spark: SparkSession, folder: str, target: str = "contacts") -> "Landing":
         return cls(open_tables(spark, folder, target))
 
+    @classmethod
+    def of_files(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        target_columns: DataFrame,
+        target: DataFrame,
+        table: str = "contacts",
+        listing: DataFrame | None = None,
+        encoding: str = files.UTF_8,
+    ) -> "Landing":
+        """A landing zone of real files: those in ``folder``, or only those of a ``listing`` of it."""
+        listing = store.saved(files.list_folder(spark, folder) if listing is None else listing, "listing")
+        records = files.read_records(spark, folder, listing, encoding)
+        return cls(LandingTables(listing, records, target_columns, target, read_spec(target_columns, table)))
+
     def with_target(self, target: DataFrame) -> "Landing":
         """The same landing zone judged against another state of the target."""
         t = self.tables
@@ -39,18 +56,18 @@ class Landing:
             LandingTables(t.landed_files, t.extract_lines, t.target_columns, target, t.spec), self.headers
         )
 
-    def only(self, files: DataFrame | Sequence[int]) -> "Landing":
+    def only(self, chosen: DataFrame | Sequence[int]) -> "Landing":
         """The landing zone as if only these files had arrived.
 
         Narrowing the tables before any plan is built lets the filter reach
         the scans: the other files' records are neither read nor parsed.
         """
         t = self.tables
-        if isinstance(files, DataFrame):
-            chosen = [x.join(files.select("file_id"), "file_id", "left_semi") for x in (t.landed_files, t.extract_lines)]
+        if isinstance(chosen, DataFrame):
+            parts = [x.join(chosen.select("file_id"), "file_id", "left_semi") for x in (t.landed_files, t.extract_lines)]
         else:
-            chosen = [x.where(F.col("file_id").isin(*files)) for x in (t.landed_files, t.extract_lines)]
-        return Landing(LandingTables(*chosen, t.target_columns, t.target, t.spec))
+            parts = [x.where(F.col("file_id").isin(*chosen)) for x in (t.landed_files, t.extract_lines)]
+        return Landing(LandingTables(*parts, t.target_columns, t.target, t.spec))
 
     def excluding(self, file_id: int) -> "Landing":
         """The landing zone as if one file had never arrived."""
