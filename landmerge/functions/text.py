@@ -113,6 +113,38 @@ def parse_version(text: Column) -> Column:
     return F.when(norm.startswith("#"), F.try_to_date(F.substring(norm, 2, 16), "yyyy-M-d"))
 
 
+_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_CLOCK = r" ([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?:\.[0-9]+)?)\z"
+
+# Accepted points in time, always read as UTC: month first, or ISO with a space or a T.
+MOMENT_RULES = [
+    (r"\A([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})" + _CLOCK, "#$4-$1-$3 $5Z"),
+    (r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)Z?\z", "#$1-$2-$3 $4Z"),
+]
+
+
+def parse_moment(text: Column) -> Column:
+    """Text to TIMESTAMP; null when absent or not accepted.  A date alone is its first moment."""
+    norm = F.trim(text)
+    for pattern, replacement in MOMENT_RULES:
+        norm = F.regexp_replace(norm, pattern, replacement)
+    day = F.concat(F.date_format(parse_version(text), "yyyy-MM-dd"), F.lit(" 00:00:00Z"))
+    dated = parse_version(text).isNotNull() & ~F.trim(text).contains(":")
+    return F.when(norm.startswith("#"), F.substring(norm, 2, 64).try_cast("timestamp")).when(dated, day.try_cast("timestamp"))
+
+
+def parse_flag(text: Column) -> Column:
+    """``true`` or ``1`` and ``false`` or ``0``, in any letter case, to BOOLEAN; null otherwise."""
+    word = F.lower(F.trim(text))
+    return F.when(word.isin("true", "1"), F.lit(True)).when(word.isin("false", "0"), F.lit(False))
+
+
+def parse_number(text: Column, data_type: str) -> Column:
+    """Decimal digits with sign, point and exponent to a number; null when not accepted or out of range."""
+    number = F.when(F.trim(text).rlike(_NUMBER), F.trim(text).try_cast(data_type))
+    return F.when(F.abs(number) < float("inf"), number) if data_type in ("double", "float") else number
+
+
 def char_length(value: Column) -> Column:
     """Length in Unicode code points (Spark's ``length`` counts characters)."""
     return F.char_length(value)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landmerge.functions import text
 from landmerge.functions.plan import fence
-from landmerge.spec import TargetSpec
+from landmerge.spec import UNCONVERTED, TargetSpec
 
 REJECTED = "rejected"
 INVALID = "invalid"
@@ -30,10 +30,10 @@ UNCHANGED = "unchanged"
 
 
 def typed_rows(staged: DataFrame, spec: TargetSpec) -> DataFrame:
-    """Staged rows plus kept, key_text, key (BIGINT), overflow, version (DATE), version_ok.
+    """Staged rows plus kept, key_text, key (BIGINT), overflow, version (DATE), version_ok, unconverted.
 
-    The key and version columns are replaced by their typed values; the
-    original texts stay in ``key_text`` and ``version_text``.
+    All columns are replaced by their typed values; the original texts of key
+    and version stay in ``key_text`` and ``version_text``.
     """
     key, ver = spec.key, spec.version
     kept = text.is_numeric_key(F.col(key))
@@ -54,7 +54,16 @@ def typed_rows(staged: DataFrame, spec: TargetSpec) -> DataFrame:
         parsed.alias(ver),
     )
     typed = fence(typed)
-    return typed.withColumn("version_ok", F.col("version_text").isNull() | F.col(ver).isNotNull())
+    typed = typed.withColumn("version_ok", F.col("version_text").isNull() | F.col(ver).isNotNull())
+    return _converted(typed, spec)
+
+
+def _converted(rows: DataFrame, spec: TargetSpec) -> DataFrame:
+    """Values of typed columns in place of their texts, and the names of those that did not convert."""
+    values = {c.name: c.converted(F.col(c.name)) for c in spec.typed_columns}
+    failed = [F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name)) for name, value in values.items()]
+    names = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
+    return rows.withColumns({**values, UNCONVERTED: names})
 
 
 def action_of(spec: TargetSpec, stored_version: str = "stored_version", exists: str = "stored_exists"):

@@ -5,7 +5,7 @@ target's key, the typed payload, an ``action`` ('update' or 'insert') and
 ``has_<column>`` flags saying which columns the extract actually has.  An
 update writes every column the extract has -- nulls included -- and
 leaves the others alone; an insert fills the columns the extract lacks
-with null.  Nothing is ever deleted.
+with their defaults, null if none is declared.  Nothing is ever deleted.
 
 The target is joined to the updates with a left outer join, so the
 (small) change set can be broadcast by AQE and the target is streamed
@@ -60,7 +60,7 @@ def apply_updates(
 
 
 def insert_rows(inserts: DataFrame, spec: TargetSpec, columns: Sequence[str] | None = None) -> DataFrame:
-    """New target rows from change rows: columns absent from the extract are null."""
+    """New target rows from change rows: columns absent from the extract, or not in ``columns``, get their defaults."""
     cols = set(columns) if columns is not None else set(spec.names)
     out = []
     for c in spec.names:
@@ -68,9 +68,10 @@ def insert_rows(inserts: DataFrame, spec: TargetSpec, columns: Sequence[str] | N
         if c == spec.key:
             out.append(F.col(c).cast(typ).alias(c))
         elif c in cols:
-            out.append(F.when(F.col(has_col(c)), F.col(c)).cast(typ).alias(c))
+            value = F.when(F.col(has_col(c)), F.col(c).cast(typ)).otherwise(spec.column(c).default_value())
+            out.append(value.alias(c))
         else:
-            out.append(F.lit(None).cast(typ).alias(c))
+            out.append(spec.column(c).default_value().alias(c))
     return inserts.select(*out)
 
 

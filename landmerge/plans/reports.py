@@ -14,6 +14,7 @@ from landmerge.operators import classify as cl
 from landmerge.plans.landing import Landing
 from landmerge.plans.status import COUNTS, key_groups
 from landmerge.sources.extracts import CSV, TSV, has_col, pos_col, stage_rows, stageable, staged_value
+from landmerge.spec import UNCONVERTED, LoadError
 
 # --------------------------------------------------------------------------- headers
 
@@ -136,8 +137,6 @@ def read_landing_zone(lz: Landing) -> DataFrame:
     spec = lz.spec
     files = lz.tables.landed_files.where(F.col("target_table") == spec.table)
     if files.limit(1).count() == 0:
-        from landmerge.spec import LoadError
-
         raise LoadError(f"landing zone for {spec.table!r} is empty", ["empty_zone"])
     h = lz.headers.where(
         F.col("fmt").isNotNull()
@@ -504,7 +503,7 @@ def quarantine_rows(lz: Landing) -> DataFrame:
     c = lz.classified
     groups = key_groups(c, spec)
     j = c.join(groups, ["file_id", key], "left")
-    too_long = F.col("action").isin(cl.INSERT, cl.UPDATE) & ~spec.fits()
+    written = F.col("action").isin(cl.INSERT, cl.UPDATE)
     reasons = F.filter(
         F.array(
             F.when(F.col("action") == cl.REJECTED, F.lit("non_numeric_key")),
@@ -513,7 +512,8 @@ def quarantine_rows(lz: Landing) -> DataFrame:
             F.when(F.col("kept") & ~F.col("version_ok"), F.lit("invalid_date")),
             F.when((F.col("action") == cl.INSERT) & (F.col("n_insert") >= 2), F.lit("duplicate_new_key")),
             F.when((F.col("action") == cl.UPDATE) & (F.col("n_update") >= 2), F.lit("update_conflict")),
-            F.when(too_long, F.lit("value_too_long")),
+            F.when(written & ~spec.short_enough(), F.lit("value_too_long")),
+            F.when(written & (F.size(UNCONVERTED) > 0), F.lit("unconverted_value")),
         ),
         lambda x: x.isNotNull(),
     )

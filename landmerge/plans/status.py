@@ -8,7 +8,7 @@ Two kinds of problems stop a load:
   lacks, and TSV records with the wrong field count;
 * row-level ones, known after classification (``row_facts``): invalid
   keys or dates, a new key on two rows, two rows updating one key, and a
-  written value longer than its column allows.
+  written value that is longer than its column allows or not of its type.
 
 Every check is an aggregate by file (or by file and key) with map-side
 partial aggregation, so a file holding a large share of all records does
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landmerge.operators.classify import INSERT, INVALID, REJECTED, UNCHANGED, UPDATE
 from landmerge.sources.extracts import TSV, data_records, pos_col
-from landmerge.spec import TargetSpec
+from landmerge.spec import UNCONVERTED, TargetSpec
 
 UNSUPPORTED = "unsupported_extension"
 EMPTY = "empty_file"
@@ -38,6 +38,8 @@ INVALID_DATE = "invalid_date"
 DUPLICATE_NEW_KEY = "duplicate_new_key"
 UPDATE_CONFLICT = "update_conflict"
 VALUE_TOO_LONG = "value_too_long"
+#: Followed by a colon and the name of the column.
+UNCONVERTED_VALUE = "unconverted_value"
 
 
 def _codes(*pairs: tuple[Column, str]) -> Column:
@@ -125,16 +127,19 @@ def row_facts(classified: DataFrame, spec: TargetSpec) -> DataFrame:
     """
     key = spec.key
     action = F.col("action")
+    written = action.isin(INSERT, UPDATE)
+    unconverted = {f"_bad_{c.name}": f"{UNCONVERTED_VALUE}:{c.name}" for c in spec.typed_columns}
     per_key = classified.groupBy("file_id", key).agg(
         F.count("*").alias("staged_rows"),
         *[F.count_if(action == value).alias(name) for name, value in COUNTS.items()],
         F.max((action == INVALID) & F.col(key).isNull()).alias("_bad_key"),
         F.max((action == INVALID) & F.col(key).isNotNull() & ~F.col("version_ok")).alias("_bad_date"),
-        F.max(action.isin(INSERT, UPDATE) & ~spec.fits()).alias("_too_long"),
+        F.max(written & ~spec.short_enough()).alias("_too_long"),
+        *[F.max(written & F.array_contains(UNCONVERTED, c.name)).alias(f"_bad_{c.name}") for c in spec.typed_columns],
     )
     facts = per_key.groupBy("file_id").agg(
         *[F.sum(name).alias(name) for name in ("staged_rows", *COUNTS)],
-        *[F.max(name).alias(name) for name in ("_bad_key", "_bad_date", "_too_long")],
+        *[F.max(name).alias(name) for name in ("_bad_key", "_bad_date", "_too_long", *unconverted)],
         F.max(F.col("insert_rows") >= 2).alias("_dup_new"),
         F.max(F.col("update_rows") >= 2).alias("_conflict"),
     )
@@ -144,6 +149,7 @@ def row_facts(classified: DataFrame, spec: TargetSpec) -> DataFrame:
         (F.col("_dup_new"), DUPLICATE_NEW_KEY),
         (F.col("_conflict"), UPDATE_CONFLICT),
         (F.col("_too_long"), VALUE_TOO_LONG),
+        *[(F.col(name), code) for name, code in unconverted.items()],
     )
     return facts.select("file_id", "staged_rows", *COUNTS, codes.alias("row_problems"))
 

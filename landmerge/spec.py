@@ -2,7 +2,8 @@
 
 A target is described by rows of a column-spec table (``target_columns``):
 one row per column with its position, type, length limit, nullability and
-the key and version flags.  The spec is a handful of rows per table, so it
+the key and version flags, and if it has a column ``default_value`` also the
+value that new rows get where an extract lacks the column.  The spec is a handful of rows per table, so it
 is read once on the driver and turned into column expressions.
 """
 
@@ -15,6 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landmerge.functions import text
+
+#: Column of typed rows that names the columns whose text did not convert.
+UNCONVERTED = "unconverted"
+
 
 class LoadError(Exception):
     """A load was refused; the target was left as it was."""
@@ -33,6 +39,7 @@ class ColumnSpec:
     nullable: bool
     is_key: bool
     is_version: bool
+    default: str | None = None
 
     def spark_type(self) -> T.DataType:
         name = self.data_type.lower()
@@ -44,8 +51,29 @@ class ColumnSpec:
             "int": T.IntegerType(),
             "integer": T.IntegerType(),
             "date": T.DateType(),
+            "double": T.DoubleType(),
+            "float": T.FloatType(),
+            "boolean": T.BooleanType(),
+            "timestamp": T.TimestampType(),
         }.get(name, T.StringType())
 
+    def converted(self, value: Column) -> Column:
+        """A text as a value of the column's type; null where it does not convert."""
+        kind = self.spark_type()
+        if isinstance(kind, T.StringType):
+            return value
+        if isinstance(kind, T.BooleanType):
+            return text.parse_flag(value)
+        if isinstance(kind, T.TimestampType):
+            return text.parse_moment(value)
+        if isinstance(kind, T.DateType):
+            return text.parse_version(value)
+        return text.parse_number(value, kind.simpleString())
+
+    def default_value(self) -> Column:
+        """What a new row gets where the extract lacks the column."""
+        return self.converted(F.lit(self.default)).cast(self.spark_type())
+
 
 @dataclass(frozen=True)
 class TargetSpec:
@@ -75,16 +103,25 @@ class TargetSpec:
     def text_columns(self) -> list[ColumnSpec]:
         return [c for c in self.columns if not c.is_key and not c.is_version]
 
+    @property
+    def typed_columns(self) -> list[ColumnSpec]:
+        """Columns other than key and version whose texts have to be converted."""
+        return [c for c in self.text_columns if not isinstance(c.spark_type(), T.StringType)]
+
     def column(self, name: str) -> ColumnSpec:
         lowered = name.lower()
         return next(c for c in self.columns if c.name.lower() == lowered)
 
-    def fits(self, prefix: str = "") -> Column:
+    def fits(self) -> Column:
+        """True when every value has its column's type and none is too long."""
+        return self.short_enough() & (F.size(UNCONVERTED) == 0)
+
+    def short_enough(self) -> Column:
         """True when no text value is longer than its column's limit."""
         checks = [
-            F.coalesce(F.char_length(F.col(prefix + c.name)) <= c.max_length, F.lit(True))
+            F.coalesce(F.char_length(F.col(c.name)) <= c.max_length, F.lit(True))
             for c in self.text_columns
-            if c.max_length is not None
+            if c.max_length is not None and c not in self.typed_columns
         ]
         out = F.lit(True)
         for check in checks:
@@ -111,6 +148,7 @@ def read_spec(target_columns: DataFrame, table: str) -> TargetSpec:
             nullable=bool(r["nullable"]),
             is_key=bool(r["is_key"]),
             is_version=bool(r["is_version"]),
+            default=r["default_value"] if "default_value" in target_columns.columns else None,
         )
         for r in rows
     )
