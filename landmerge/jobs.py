@@ -8,18 +8,23 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landmerge.plans import history, merges, reports
 from landmerge.plans.arrivals import apply_arrivals
 from landmerge.plans.landing import Landing
-from landmerge.plans.load import AuditLogs, LoadSession, run_records_for_all, write_dml_records
+from landmerge.plans.load import AuditLogs, LoadSession, log_skipped, run_records_for_all, write_dml_records
+from landmerge.plans.replay import replay
 from landmerge.sources import store
 from landmerge.sources.partitioned import YearlyTable
 from landmerge.spec import LoadError
 
 TARGET = "contacts"
+#: Cleaned names of the columns that extracts have come to bring beside the target's.
+DRIFTED_COLUMNS = ("source_system", "phone", "column3", "prfr")
 
 
 def _lz(spark: SparkSession, folder: str, file_id: int | None = None) -> Landing:
@@ -71,8 +76,12 @@ def tsv_unsafe_values(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tsv_unsafe_values(_lz(spark, folder))
 
 
-def read_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.read_landing_zone(_lz(spark, folder))
+def read_landing_zone(spark: SparkSession, folder: str, logs: AuditLogs | None = None) -> DataFrame:
+    """Every value of the target's files; an error record in ``logs`` for each file that is skipped."""
+    lz = _lz(spark, folder)
+    values = reports.read_landing_zone(lz)
+    log_skipped(spark, logs or AuditLogs.under(store.new_run_folder(spark, "read")), reports.skipped_files(lz))
+    return values
 
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,10 +365,42 @@ def resume_stored_target(spark: SparkSession, folder: str, cutoff: str = "2026-0
     return session.target.read()
 
 
+def contacts_left_behind(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts that are missing or out of date although a newer version was delivered, with its file."""
+    return history.left_behind(_lz(spark, folder))
+
+
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all files in arrival order; faulty records are set aside instead of failing their files."""
+    lz = _lz(spark, folder)
+    sess = LoadSession.start(lz, "tolerant")
+    apply_arrivals(sess, lz, lz.tables.landed_files, "all", tolerant=True)
+    return sess.target.read()
+
+
+def load_drifted_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay all files into a target widened by the columns that extracts bring; respelled headers are accepted."""
+    lz = _lz(spark, folder).widened(DRIFTED_COLUMNS, 100)
+    sess = LoadSession.start(lz, "drifted")
+    sess.target.publish(replay(lz.with_target(sess.target.read())).state)
+    return sess.target.read()
+
+
+def load_every_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each file into the table it names; tables that do not exist yet are created like the target."""
+    lz = _lz(spark, folder)
+    tables = {row[0] for row in lz.tables.landed_files.select("target_table").distinct().collect()} - {TARGET}
+    loaded = []
+    for zone in [lz, *(lz.for_table(table) for table in sorted(tables))]:
+        sess = LoadSession.start(zone, "routed")
+        own = zone.tables.landed_files.where(F.col("target_table") == zone.spec.table)
+        apply_arrivals(sess, zone, own, "all")
+        loaded.append(sess.target.read().select(F.lit(zone.spec.table).alias("target_table"), "*"))
+    return reduce(DataFrame.union, loaded)
+
+
 def replay_landing_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the target by replaying every landed file in arrival order; publish once."""
-    from landmerge.plans.replay import replay
-
     lz = _lz(spark, folder)
     sess = LoadSession.start(lz, "replay")
     result = replay(lz.with_target(sess.target.read()))
@@ -369,8 +410,6 @@ def replay_landing_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: arrival position, success and counts of the arrival-order load."""
-    from landmerge.plans.replay import replay
-
     return replay(_lz(spark, folder)).outcomes
 
 

@@ -10,7 +10,7 @@ from landmerge.operators.merge import conform
 from landmerge.operators.scan import dense_positions
 from landmerge.plans.landing import Landing
 from landmerge.plans.merges import loaded_state
-from landmerge.plans.replay import ORDER, replay
+from landmerge.plans.replay import ORDER, ragged_lines, replay
 from landmerge.sources.extracts import TSV, has_col, stageable
 from landmerge.spec import LoadError
 
@@ -85,6 +85,30 @@ def version_history(lz: Landing) -> DataFrame:
     )
 
 
+def left_behind(lz: Landing) -> DataFrame:
+    """Keys that are missing or older in the target, after all loads, than the newest version delivered.
+
+    ``problem`` is ``missing`` or ``behind``; ``file_id`` is the file with the
+    newest version, the last to arrive if several have it, and ``succeeded``
+    whether that file was loaded.
+    """
+    spec = lz.spec
+    key, ver = spec.key, spec.version
+    result = replay(lz)
+    files = result.outcomes.select("file_id", "seq", "succeeded")
+    delivered = lz.classified.where(F.col("action").isin(cl.INSERT, cl.UPDATE, cl.UNCHANGED)).select("file_id", "line_no", key, ver)
+    delivered = delivered.join(ragged_lines(lz), ["file_id", "line_no"], "left_anti").join(files, "file_id")
+    newest = delivered.groupBy(key).agg(F.max(F.struct(ver, "seq", "file_id", "succeeded")).alias("_new"))
+    held = result.state.select(F.col(key).alias("_held"), F.col(ver).alias("_date"))
+    both = newest.join(held, F.col(key) == F.col("_held"), "left")
+    date = F.col("_new")[ver]
+    behind = date.isNotNull() & (F.col("_date").isNull() | (date > F.col("_date")))
+    problem = F.when(F.col("_held").isNull(), "missing").when(behind, "behind")
+    return both.select(
+        key, problem.alias("problem"), F.col("_date").alias(ver), date.alias(f"newest_{ver}"), "_new.file_id", "_new.succeeded"
+    ).where("problem IS NOT NULL")
+
+
 def without_file(lz: Landing, file_id: int) -> DataFrame:
     """The changes that make the target look as if ``file_id`` had never landed.
 

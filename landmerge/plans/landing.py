@@ -20,7 +20,7 @@ from landmerge.operators import classify as cl
 from landmerge.plans import status
 from landmerge.sources import extracts, files, store
 from landmerge.sources.tables import LandingTables, open_tables
-from landmerge.spec import read_spec
+from landmerge.spec import ColumnSpec, TargetSpec, read_spec
 
 
 class Landing:
@@ -49,6 +49,25 @@ class Landing:
         records = files.read_records(spark, folder, listing, encoding)
         return cls(LandingTables(listing, records, target_columns, target, read_spec(target_columns, table)))
 
+    def widened(self, names: Sequence[str], max_length: int) -> "Landing":
+        """The landing zone with text columns added to the target, null in its rows, and respelled headers accepted."""
+        t = self.tables
+        last = len(t.spec.columns)
+        added = [ColumnSpec(n, last + i, "varchar", max_length, True, False, False) for i, n in enumerate(names, 1)]
+        spec = TargetSpec(t.spec.table, (*t.spec.columns, *added))
+        target = t.target.withColumns({n: F.lit(None).cast("string") for n in names})
+        headers = store.saved(extracts.file_headers(t.landed_files, t.extract_lines, spec, respelled=True), "headers")
+        return Landing(LandingTables(t.landed_files, t.extract_lines, t.target_columns, target, spec), headers)
+
+    def for_table(self, table: str) -> "Landing":
+        """The files meant for another table, which has the target's columns and no rows yet."""
+        t = self.tables
+        listing = t.landed_files.where(F.col("target_table") == table)
+        columns = t.target_columns.where(F.col("table_name") == t.spec.table).withColumn("table_name", F.lit(table))
+        spec = TargetSpec(table, t.spec.columns)
+        headers = self.headers.where(F.col("target_table") == table)
+        return Landing(LandingTables(listing, t.extract_lines, columns, t.target.limit(0), spec), headers)
+
     def with_target(self, target: DataFrame) -> "Landing":
         """The same landing zone judged against another state of the target."""
         t = self.tables

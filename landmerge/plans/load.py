@@ -97,6 +97,19 @@ def write_run_records(spark: SparkSession, logs: AuditLogs, results: DataFrame)
     store.append_delimited(rec, [f.name for f in store.RUN_SCHEMA.fields], logs.run_path)
 
 
+def log_skipped(spark: SparkSession, logs: AuditLogs, skipped: DataFrame) -> None:
+    """One error record for every file that was left out because no reader supports it."""
+    name = F.col("file_id").cast("string")
+    message = F.concat(F.lit("Error: file "), name, F.lit(" skipped, unsupported extension: "), F.col("path"))
+    records = skipped.select(
+        F.col("target_table").alias("Table"),
+        message.alias("LogMessage"),
+        name.alias("Line"),
+        F.lit("unsupported_extension").alias("Trace"),
+    )
+    write_run_records(spark, logs, records)
+
+
 def _one_record(spark: SparkSession, **values) -> DataFrame:
     return spark.createDataFrame([values])
 

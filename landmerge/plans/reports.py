@@ -133,6 +133,7 @@ def read_landing_zone(lz: Landing) -> DataFrame:
 
     Values are bound to each file's own header names, so reordered layouts
     never swap values.  Raises when the zone holds no file for the target.
+    Files of other formats are skipped; :func:`skipped_files` names them.
     """
     spec = lz.spec
     files = lz.tables.landed_files.where(F.col("target_table") == spec.table)
@@ -156,6 +157,13 @@ def read_landing_zone(lz: Landing) -> DataFrame:
     )
 
 
+def skipped_files(lz: Landing) -> DataFrame:
+    """``file_id``, ``path`` and ``target_table`` of the target's files that no reader supports."""
+    return lz.headers.where(F.col("fmt").isNull() & (F.col("target_table") == lz.spec.table)).select(
+        "file_id", "path", "target_table"
+    )
+
+
 def profile_columns(lz: Landing) -> DataFrame:
     """Per target table and column name what the landed values look like.
 

@@ -46,9 +46,20 @@ def field_values(tokens: Column, fmt: Column) -> Column:
     return F.when(fmt == CSV, F.transform(tokens, text.csv_unquote)).otherwise(tokens)
 
 
-def file_headers(landed_files: DataFrame, extract_lines: DataFrame, spec: TargetSpec) -> DataFrame:
+def matched_name(name: Column | str, respelled: bool) -> Column | str:
+    """What names are compared by: letters in lower case, and with ``respelled`` no underscores."""
+    if isinstance(name, str):
+        return name.lower().replace("_", "") if respelled else name.lower()
+    return F.translate(F.lower(name), "_", "") if respelled else F.lower(name)
+
+
+def file_headers(
+    landed_files: DataFrame, extract_lines: DataFrame, spec: TargetSpec, respelled: bool = False
+) -> DataFrame:
     """One row per landed file, with its header when it has any line.
 
+    With ``respelled`` underscores do not matter when names are matched.
+
     Columns: file_id, path, target_table, landed_at, fmt, n_lines,
     header_line_no, header_line, raw_names, clean_names, names_valid,
     n_header, extra_names, pos_<column> for every target column (0 when
@@ -73,19 +84,19 @@ def file_headers(landed_files: DataFrame, extract_lines: DataFrame, spec: Target
     )
     clean = F.transform(F.col("raw_names"), text.clean_name)
     files = fence(files.withColumn("clean_names", clean))
-    lower = F.transform(F.col("clean_names"), F.lower)
+    lower = F.transform(F.col("clean_names"), lambda x: matched_name(x, respelled))
     names_valid = (~F.exists(F.col("clean_names"), lambda x: x == "")) & (
         F.size(F.array_distinct(lower)) == F.size(lower)
     )
-    target_lower = F.array(*[F.lit(n.lower()) for n in spec.names])
-    extra = F.filter(F.col("clean_names"), lambda x: ~F.array_contains(target_lower, F.lower(x)))
+    known = F.array(*[F.lit(matched_name(n, respelled)) for n in spec.names])
+    extra = F.filter(F.col("clean_names"), lambda x: ~F.array_contains(known, matched_name(x, respelled)))
     out = files.select(
         "*",
         F.coalesce(names_valid, F.lit(False)).alias("names_valid"),
         F.size(F.col("raw_names")).alias("n_header"),
         extra.alias("extra_names"),
         *[
-            F.coalesce(F.array_position(lower, F.lit(n.lower())), F.lit(0)).cast("int").alias(pos_col(n))
+            F.coalesce(F.array_position(lower, F.lit(matched_name(n, respelled))), F.lit(0)).cast("int").alias(pos_col(n))
             for n in spec.names
         ],
     )
