@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -38,11 +40,15 @@ VOID = "area base br col embed hr img input link meta param source track wbr"
 SILENT, RAW, FOREIGN, INLINE = (frozenset(x.split()) for x in (SILENT, RAW, FOREIGN, INLINE))
 AROUND, AROUND_NAMES, VOID = (frozenset(x.split()) for x in (AROUND, AROUND_NAMES, VOID))
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
+# A quote that nothing closes is a character like others.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[A-Za-z]+")
-#: First parts of names that say what a page has elsewhere, as in ``with-sidebar``.
+#: Parts of names after which comes what a page has elsewhere, as in ``post-with-sidebar``.
 ELSEWHERE = {"has", "with", "no", "without"}
+#: Parts that may stand beside those of AROUND_NAMES; others, as in ``header-image``, name something else.
+BESIDE = frozenset("""area bar block body bottom box column container first global group inner item items left link links
+list lower main outer panel primary region right row secondary section site slot top unit upper wrap wrapper""".split())
 
 
 @dataclass
@@ -55,9 +61,13 @@ class Block:
 
 
 def names_surroundings(attributes: str) -> bool:
-    """Whether a class, id or role names a part that surrounds articles."""
+    """Whether a class, id or role as a whole names a part that surrounds articles."""
     values = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMED.finditer(attributes)).lower().split()
-    return any(parts[:1] and parts[0] not in ELSEWHERE and not AROUND_NAMES.isdisjoint(parts) for parts in map(_PARTS.findall, values))
+    for parts in map(_PARTS.findall, values):
+        own = list(takewhile(lambda part: part not in ELSEWHERE, parts))
+        if not AROUND_NAMES.isdisjoint(own) and AROUND_NAMES.union(BESIDE).issuperset(own):
+            return True
+    return False
 
 
 def blocks(page: str) -> list[Block]:
@@ -65,7 +75,9 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
     open_tags: list[tuple[str, bool]] = []  # with whether each marks what surrounds the article
+    opened: Counter = Counter()  # the same by name
     links = around = articles = silent = at = 0
+    has_article = False
 
     def close() -> None:
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
@@ -77,6 +89,7 @@ def blocks(page: str) -> list[Block]:
     def leave() -> str:
         nonlocal links, around, articles, silent
         last, marks = open_tags.pop()
+        opened[last] -= 1
         links, around, articles = links - (last == "a"), around - marks, articles - (last in ("article", "main"))
         silent -= last in SILENT
         return last
@@ -96,10 +109,10 @@ def blocks(page: str) -> list[Block]:
         elif name not in INLINE:
             close()
         if tag[1]:
-            if any(name == n for n, _ in open_tags):
+            if opened[name]:
                 while leave() != name:
                     pass
-        elif tag[3].endswith("/") and (name in FOREIGN or any(n in FOREIGN for n, _ in open_tags)):
+        elif tag[3].endswith("/") and (name in FOREIGN or any(opened[n] for n in FOREIGN)):
             continue
         elif name in RAW:
             end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(page, at)
@@ -109,7 +122,12 @@ def blocks(page: str) -> list[Block]:
                 leave()
             marks = name in AROUND and not (name == "header" and articles)
             marks = marks or name not in ("html", "body", "main") and names_surroundings(tag[3])
+            if name in ("article", "main") and not marks and not has_article:
+                # What holds the article does not surround it, whatever it is called.
+                has_article, around = True, 0
+                open_tags[:] = [(n, False) for n, _ in open_tags]
             open_tags.append((name, marks))
+            opened[name] += 1
             links, around, articles = links + (name == "a"), around + marks, articles + (name in ("article", "main"))
             silent += name in SILENT
     close()
@@ -198,6 +216,16 @@ LABELLED = """
 9 0 25 0 50 0 1 1 0
 50 0 65 0 80 0 1 0 0
 30 0 20 0 40 0 0 -1 0
+3 100 60 95 4 100 0 0 0
+40 90 80 92 30 95 0 0 0
+70 0 45 85 60 0 0 0 0
+60 0 40 80 3 100 0 0 0
+20 100 120 90 15 100 0 0 0
+90 0 70 75 50 0 0 0 0
+45 0 12 0 70 0 0 0 1
+60 10 20 25 50 0 0 0 1
+3 100 45 30 60 5 0 0 1
+80 0 70 20 90 10 0 0 1
 12 0 45 0 60 0 0 -1 0
 70 0 60 0 25 0 0 -1 0
 """
@@ -208,7 +236,9 @@ def features(page: list[Block]) -> np.ndarray:
     has_article = any(b.article for b in page)
     own = [(b.words, 100 * b.linked / b.words) for b in page]
     sides = [(0, 0), *own, (0, 0)]
-    place = [(b.around, 1 if b.article else -has_article) for b in page]
+    # Where surroundings hold all there is, they are only a wrapper.
+    wrapped = all(b.around for b in page) and not has_article
+    place = [(b.around and not wrapped, 1 if b.article else -has_article) for b in page]
     return np.array([(*sides[i], *own[i], *sides[i + 2], *place[i]) for i in range(len(page))], float).reshape(len(page), 8)
 
 
@@ -247,7 +277,11 @@ def is_text(tree: tuple | bool, row: np.ndarray) -> bool:
 
 
 def main_text(page: str | None) -> str:
-    """The article's blocks in page order, one per line; empty for null, empty and text-free pages."""
+    """The article's blocks in page order, one per line; empty for null, empty and text-free pages.
+
+    Pages are read whole in one pass, so the time follows their length.
+    Repeated pages give the same text each.
+    """
     found = blocks(page or "")
     tree = block_tree()
     return "\n".join(block.text for block, row in zip(found, features(found), strict=True) if is_text(tree, row))

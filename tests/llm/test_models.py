@@ -1,7 +1,10 @@
 """Tokens, packing, pages, urls and fitted models: round trips, brute force and held-out accuracy."""
 
+import html
 import os
 import random
+import re
+import time
 from binascii import crc32
 from collections import Counter, defaultdict
 
@@ -122,6 +125,52 @@ def test_silent_elements_end_where_their_content_ends(above):
         assert html_text.main_text(f"<body>{above}{article}{below}</body>") == f"{PARAGRAPH}\n{PARAGRAPH}"
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="site header-image">{}</div>',
+        '<div class="post-with-ads">{}</div>',
+        '<div id="page" class="layout-sidebar-right">{}</div>',
+        '<article class="post comments-open">{}</article>',
+        '<div class="sidebar"><article>{}</article></div>',
+        "<form>{}</form>",
+    ],
+)
+def test_wrappers_do_not_hide_the_article(wrapper):
+    page = wrapper.format(f"<p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>")
+    menu = '<div class="main-menu"><a href=x>Home</a></div>'
+    comments = f'<div id="comments"><article class="comment-body"><p>{PARAGRAPH}</p></article></div>'
+    assert html_text.main_text(f"<body>{menu}{page}</body>") == f"{PARAGRAPH}\n{PARAGRAPH}"
+    if "article" in wrapper:
+        assert html_text.main_text(f"<body>{menu}{page}{comments}</body>") == f"{PARAGRAPH}\n{PARAGRAPH}"
+
+
+def test_link_density_decides_where_no_element_does():
+    words = "one two three four five six seven eight nine ten " * 5
+    linked = "".join(f"<a href=x>{word} </a>" for word in words.split())
+    page = "<div><p>{0}</p></div><div><p>{1}</p></div><div><p>{0}</p></div>"
+    plain = html_text.main_text(page.format(PARAGRAPH, words)).split("\n")
+    assert plain == [PARAGRAPH, words.strip(), PARAGRAPH]
+    assert html_text.main_text(page.format(PARAGRAPH, linked)).split("\n") == [PARAGRAPH, PARAGRAPH]
+
+
+def test_long_pages_with_odd_quotes_take_one_pass():
+    start = time.time()
+    for scrap in ('<p title="x>word ', "<b '>word ", "<div></x>word "):
+        assert html_text.blocks(scrap * 60_000)
+    assert time.time() - start < 20
+
+
+def test_page_texts_equal_a_plain_reading_of_the_article(spark, data_dir):
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.001", "pages.parquet"))
+    pages = {row.page_id: row.html for row in table.collect()}
+    for row in page_texts(spark, os.path.join(data_dir, "sf0.001")).collect():
+        article = re.search("<article>(.*?)</article>", pages[row.page_id], re.S)[1]
+        parts = re.split(r"</?(?:h1|p|li|ul|div)\b[^>]*>", re.sub("<!--.*?-->", "", article, flags=re.S))
+        texts = (html.unescape(re.sub("<[^>]*>", "", re.sub("<br[^>]*>", " ", part))) for part in parts)
+        assert row.text == "\n".join(filter(None, (" ".join(text.split()) for text in texts)))
+
+
 def test_url_rules_and_trust(spark):
     link = "<a class=x href='https://{}/a'>x</a>".format
     pages = [
