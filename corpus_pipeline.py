@@ -2,6 +2,11 @@
 
 Every stage but the last returns the columns of ``documents``; its result is
 written as Parquet in the shared checkpoint folder and read by the next.
+
+Null, empty and short texts fail the quality rules.  Of repeated rows one
+stays, as of other near copies.  An empty table gives no sequences.  The rules
+know the function words of English, German, French and Spanish, so texts in
+other languages are dropped.
 """
 
 from __future__ import annotations

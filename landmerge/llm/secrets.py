@@ -31,15 +31,23 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: The body of an armoured key, or a run of base64 (either alphabet) or hex on its own.
 #: Inside a quoted string, as in JSON, the body's line breaks and slashes may be escaped.
 ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\s]*(?:\\+[nr/][A-Za-z0-9+/=\s]*)*)-----END [A-Z0-9 ]+-----")
+#: Armoured keys with header lines: their label, the headers and the body.
+HEADED = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY[A-Z ]*)-----\s*((?:[A-Z][A-Za-z-]+: .*\s+)*)([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: Full lines of base64 and a last one, as a key without its armour has them.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{60,76}[ \t]*\r?\n[ \t]*)+[A-Za-z0-9+/]+={0,2}")
+#: Starts of encoded keys inside longer runs, as after a path.
+INSIDE = re.compile(r"/(?=MI[A-Za-z0-9]|b3BlbnNzaC1rZXkt)")
 ESCAPED = re.compile(r"\\+[nr]?|\s+")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 OPENSSH = b"openssh-key-v1\0"
+#: Object identifiers under which keys are encrypted with a password.
+PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def decoded(text: str) -> list[bytes]:
     """What a run of hex or base64 characters may stand for."""
-    text = ESCAPED.sub("", text)
+    text = ESCAPED.sub("", text).removeprefix("0x")
     found = []
     if re.fullmatch(r"[0-9A-Fa-f]+", text) and len(text) % 2 == 0:
         found.append(bytes.fromhex(text))
@@ -84,6 +92,9 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1:
         return False
     parts = elements(outer[0][1])
+    if parts and [tag for tag, _ in parts] == [0x30, 4]:
+        scheme = elements(parts[0][1])
+        return bool(scheme) and scheme[0][0] == 6 and scheme[0][1].startswith(PASSWORD_SCHEMES)
     if not parts or len(parts) < 3 or parts[0][0] != 2 or parts[0][1] not in (b"\0", b"\1"):
         return False
     tags = [tag for tag, _ in parts]
@@ -92,6 +103,39 @@ def is_private_key(data: bytes) -> bool:
     return numbers or wrapped or tags[1] == 4
 
 
+def is_headed_key(label: str, headers: str, body: str) -> bool:
+    """Whether an armoured block with header lines holds a private key.
+
+    That of a PGP key starts with the packet of a secret key.  An older
+    encrypted key says so in its headers and fills whole cipher blocks.
+    """
+    data = decoded(re.sub(r"\n=[A-Za-z0-9+/]{4}\s*\Z", "", body))
+    if not data or not data[-1]:
+        return False
+    first = data[-1][0]
+    if label.startswith("PGP"):
+        return first & 0x80 > 0 and (first & 0x3F if first & 0x40 else (first & 0x3C) >> 2) == 5
+    return "ENCRYPTED" in headers and len(data[-1]) % 8 == 0
+
+
+def _keys(text: str) -> list[tuple[int, int]]:
+    """Places of private keys: armoured ones first, then those that stand alone."""
+    found: list[tuple[int, int]] = []
+    if "-----BEGIN" in text:
+        found += [m.span() for m in ARMOUR.finditer(text) if any(map(is_private_key, decoded(m[1])))]
+        found += [m.span() for m in HEADED.finditer(text) if m.span() not in found and is_headed_key(*m.groups())]
+    for pattern in (WRAPPED, ENCODED):
+        for m in pattern.finditer(text):
+            starts = [m.start(), *(m.start() + inner.end() for inner in INSIDE.finditer(m[0]))]
+            for start in starts:
+                if any(a <= start < b for a, b in found):
+                    break
+                if any(map(is_private_key, decoded(text[start : m.end()]))):
+                    found.append((start, m.end()))
+                    break
+    return found
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first two of three dotted parts decode to objects and the first names an algorithm."""
     try:
@@ -110,11 +154,7 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    armoured = [m.span() for m in ARMOUR.finditer(text) if any(map(is_private_key, decoded(m[1])))] if "-----BEGIN" in text else []
-    found += [(a, 3, b) for a, b in armoured]
-    for m in ENCODED.finditer(text):
-        if any(map(is_private_key, decoded(m[0]))) and not any(a <= m.start() < b for a, b in armoured):
-            found.append((m.start(), 3, m.end()))
+    found += [(a, 3, b) for a, b in _keys(text)]
     if "eyJ" in text:
         found += [(m.start(), 4, m.end()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(found)
