@@ -35,9 +35,9 @@ MIN_COUNT = 5
 #: How many times as frequent as a variant its usual form is.
 FORM_RATIO = 5
 #: Words of one part of the trie.
-PART_WORDS = 50_000
+PART_WORDS = 30_000
 #: Different words that a task counts before it passes them on.
-HELD_WORDS = 400_000
+HELD_WORDS = 150_000
 
 
 def letter_counts(word: str) -> list[int]:
