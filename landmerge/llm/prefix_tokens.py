@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -28,6 +29,10 @@ REMEMBERED = 600_000
 #: Bytes of the longest pieces that are counted many at a time.
 TOGETHER = 48
 AT_ONCE = 30_000
+#: First byte from which on characters take three bytes or more.
+WIDE = 0xE0
+#: Pairs of tokens of which a worker remembers whether they may stand side by side.
+PAIRS = 1 << 18
 #: Marks the last byte of a piece in stored counts, which start anew with each piece.
 LAST = 1 << 30
 _PIECES = regex.compile(PATTERN)
@@ -50,6 +55,10 @@ class Merges:
     def __init__(self, path: str):
         self.ids, self.special = vocabulary(path)
         self.longest = max(map(len, self.ids))
+        #: Which byte follows which within a token.
+        self.joined = np.zeros((256, 256), bool)
+        for token in self.ids:
+            self.joined[list(token[:-1]), list(token[1:])] = True
         with open(path, encoding="utf-8") as f:
             merges = json.load(f)["model"]["merges"]
         letters, size = byte_letters(), max(self.ids.values()) + 1
@@ -63,6 +72,15 @@ class Merges:
         keys = pairs[:, 0] << 32 | pairs[:, 1]
         self.pair_when = np.argsort(keys)
         self.pairs = keys[self.pair_when]
+        #: The same for one pair and one token at a time.
+        self.pair_at = {tuple(pair): i for i, pair in enumerate(pairs.tolist())}
+        self.halves = {token: (i, *pair) for i, (token, pair) in enumerate(zip(made.tolist(), pairs.tolist(), strict=True))}
+        self.fit = lru_cache(PAIRS)(self._fit)
+        #: Finds the tokens in a long piece, whose bytes are written as the characters of the same number.
+        self.found = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            self.found.add_word(token.decode("latin-1"), (len(token), i))
+        self.found.make_automaton()
         #: By length: sorted hashes of the tokens, and their ids.
         self.hashed = {}
         for length in {len(t) for t in self.ids if len(t) <= TOGETHER}:
@@ -118,19 +136,40 @@ class Merges:
                     break
         return counts[1:]
 
+    def _fit(self, left: int, right: int) -> bool:
+        """``side_by_side`` for one pair of tokens."""
+        until, byte = len(self.pair_at), (-1, -1, -1)
+        while self.pair_at.get((left, right), until) >= until:
+            a, b = self.halves.get(left, byte), self.halves.get(right, byte)
+            if a[0] == b[0] == -1:
+                return True
+            until, left, right = (a[0], a[2], right) if a[0] > b[0] else (b[0] + 1, left, b[1])
+        return False
+
     def count_long(self, piece: bytes) -> np.ndarray:
-        """The same for one long piece."""
-        last, counts = [-1], [0]
-        for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.ids.get(piece[start:end])
-                if token is not None and (not start or self.side_by_side(np.array(last[start : start + 1]), np.array([token]))[0]):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
+        """The same for one long piece; tokens that end at one place are found longest first."""
+        last, counts = [-1] * (len(piece) + 1), [0] * (len(piece) + 1)
+        for at, (length, token) in self.found.iter(piece.decode("latin-1")):
+            end, start = at + 1, at + 1 - length
+            if last[end] < 0 and (not start or self.fit(last[start], token)):
+                last[end], counts[end] = token, counts[start] + 1
         return np.array(counts[1:], np.int32)
 
 
+def _running(counts: bytes) -> np.ndarray:
+    """Counts that start anew after each mark, summed up from the first on."""
+    found = np.frombuffer(counts, "<i4")
+    ends = np.flatnonzero(found & LAST)
+    found = found & ~LAST
+    return found + np.repeat(np.r_[0, np.cumsum(found[ends])[:-1]], np.diff(np.r_[-1, ends])).astype("<i4")
+
+
+def _marked(counts: np.ndarray) -> bytes:
+    found = counts.astype("<i4")
+    found[-1] |= LAST
+    return found.tobytes()
+
+
 class PrefixCounts:
     """Remembers, for pieces and for words, the token counts of their prefixes.
 
@@ -145,7 +184,32 @@ class PrefixCounts:
         self.words: dict[str, bytes] = {}
 
     def learn_pieces(self, pieces: Iterable[bytes]) -> None:
-        new = sorted(set(pieces).difference(self.pieces), key=len, reverse=True)
+        new = set(pieces).difference(self.pieces)
+        cut = [p for p in new if len(p) > TOGETHER or max(p) >= WIDE]
+        self._learn_whole(new.difference(cut))
+        if cut:
+            self._learn_cut(cut)
+
+    def _learn_cut(self, pieces: list[bytes]) -> None:
+        """Cuts pieces wherever no token can cross, as the parts are merged on their own.
+
+        Scripts of which the vocabulary has few words fall into single characters.
+        """
+        text, ends = b"".join(pieces), np.cumsum([len(p) for p in pieces])
+        data = np.frombuffer(text, np.uint8)
+        apart = np.append(~self.merges.joined[data[:-1], data[1:]], True)
+        apart[ends - 1] = True
+        cuts = (np.flatnonzero(apart) + 1).tolist()
+        spans = [text[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+        self._learn_whole(set(spans).difference(self.pieces))
+        counts = _running(b"".join([self.pieces[span] for span in spans]))
+        counts -= np.repeat(np.r_[0, counts[ends[:-1] - 1]], np.diff(np.r_[0, ends])).astype("<i4")
+        counts[ends - 1] |= LAST
+        stored, ends = counts.tobytes(), (4 * ends).tolist()
+        self.pieces.update(zip(pieces, [stored[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+
+    def _learn_whole(self, pieces: set[bytes]) -> None:
+        new = sorted(pieces, key=len, reverse=True)
         long = sum(len(piece) > TOGETHER for piece in new)
         for piece in new[:long]:
             self._keep([piece], self.merges.count_long(piece)[:, None])
@@ -164,7 +228,7 @@ class PrefixCounts:
             self.learn_pieces([piece])
         return np.frombuffer(self.pieces[piece], "<i4") & ~LAST
 
-    def of_text(self, pieces: list[str]) -> bytes:
+    def of_text(self, pieces: list[str]) -> np.ndarray:
         """Counts for the pieces of a text in which prefixes may be cut otherwise than the whole.
 
         A prefix that ends in white space ends in all of it as one piece, and
@@ -187,7 +251,16 @@ class PrefixCounts:
                 total, run = int(part[-1]), b""
             counts.append(part)
         # After white space the count of the whole may differ from that of the prefix that ends there.
-        return np.concatenate(counts).astype("<i4").tobytes()
+        return np.concatenate(counts)
+
+    def of_start(self, text: str) -> bytes:
+        """Marked counts of a text's first word, which may be all of a text without spaces."""
+        pieces = _PIECES.findall(text)
+        if not pieces or text[0].isspace() or text[-1].isspace() or _UNEVEN.search(text):
+            return _marked(self.of_text(pieces))
+        pieces = [p.encode() for p in pieces]
+        self.learn_pieces(pieces)
+        return b"".join([self.pieces[p] for p in pieces])
 
     def learn_words(self, words: Iterable[str]) -> None:
         """Words are what stands between single spaces; each is counted with the space before it."""
@@ -199,9 +272,7 @@ class PrefixCounts:
         self.learn_pieces(p.encode() for pieces in cut for p in pieces)
         for word, pieces in zip(new, cut, strict=True):
             if _UNEVEN.search(word):
-                counts = np.frombuffer(self.of_text(pieces), "<i4").copy()
-                counts[-1] |= LAST
-                self.words[word] = counts.tobytes()
+                self.words[word] = _marked(self.of_text(pieces))
             else:
                 self.words[word] = b"".join([self.pieces[p.encode()] for p in pieces])
 
@@ -218,17 +289,7 @@ def _plain(text: str, table: PrefixCounts) -> np.ndarray:
     if not parts and words or None in parts:
         first, *words = _CUT.split(text)
         parts = [_marked(table.of_text(_PIECES.findall(w))) for w in words]
-    counts = np.frombuffer(b"".join([_marked(table.of_text(_PIECES.findall(first))), *parts]), "<i4")
-    ends = np.flatnonzero(counts & LAST)
-    counts = counts & ~LAST
-    totals = np.cumsum(counts[ends])
-    return counts + np.repeat(np.r_[0, totals[:-1]], np.diff(np.r_[-1, ends])).astype("<i4")
-
-
-def _marked(counts: bytes) -> bytes:
-    found = np.frombuffer(counts, "<i4").copy()
-    found[-1] |= LAST
-    return found.tobytes()
+    return _running(b"".join([table.of_start(first), *parts]))
 
 
 def count_prefixes(texts: Iterable[str | None], path: str) -> Iterator[np.ndarray]:

@@ -37,6 +37,23 @@ def test_prefix_counts_equal_encoding_every_prefix(tokenizer):
         assert encode(tokenizer_path(), text).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_prefix_counts_of_texts_without_spaces(tokenizer):
+    draw = random.Random(5)
+    # Made-up characters, some of them parts of longer tokens.
+    signs = ["覚醒", "龍契士", "の", "ー", "é", "ab", "the", *map(chr, range(0x4E00, 0x4E40)), "한", "😀", "ไ"]
+    texts = ["，".join("".join(draw.choices(signs, k=25)) for _ in range(3)) for _ in range(12)]
+    texts += ["".join(draw.choices("abcdeing", k=400)), "=" * 150, "é" * 90]
+    for text, counts in zip(texts, prefix_tokens.count_prefixes(texts, tokenizer_path()), strict=True):
+        expected = [len(tokenizer.encode(text[:i], add_special_tokens=False).ids) for i in range(1, len(text) + 1)]
+        assert [counts[len(text[:i].encode()) - 1] for i in range(1, len(text) + 1)] == expected
+
+
+def test_one_word_of_a_million_letters(tokenizer):
+    text = "".join(random.Random(7).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    (counts,) = prefix_tokens.count_prefixes([text], tokenizer_path())
+    assert len(counts) == len(text) and counts[-1] == len(encode(tokenizer_path(), text))
+
+
 def test_budget(spark, tokenizer):
     texts = [None, "", "é" * 40, "some words and more words, then the end"]
     table = spark.createDataFrame([(t,) for t in texts], "text STRING")
