@@ -5,11 +5,10 @@ sequence length and not the number of documents.  A configuration says how
 many pieces of each length one sequence holds.  The linear program asks for
 as few sequences as cover the histogram.  Multiplicative weights solve it:
 lengths that are covered less than others gain value, and a knapsack dynamic
-program finds the configuration of the highest value.  The configurations are
-used in whole copies, and what they leave goes where it fits best.
-
-The program does well where many pieces share few lengths, best fit where
-lengths are many and mixed, so the plan is the better of the two.
+program finds the configuration of the highest value.  It is rounded on the
+way: each configuration is dealt in whole copies at once, so that the values
+react to the pieces that are really left.  The last pieces go where they fit
+best, from the point on that needs the fewest sequences.
 """
 
 from __future__ import annotations
@@ -18,8 +17,12 @@ from collections import Counter
 
 import numpy as np
 
-ROUNDS = 100
-RATE = 4.0
+#: A configuration gets at most this part of the sequences that are still needed.
+SHARE = 100
+#: How strongly values favour lengths that are covered less than others, and long ones.
+RATE, TILT = 0.001, 0.01
+#: Parts of the pieces that may be left to best fit.
+REST = (1.0, 0.7, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05, 0.0)
 
 #: Configurations and how often to use each.
 Plan = list[tuple[Counter, int]]
@@ -45,18 +48,15 @@ def best_configuration(values: np.ndarray, capacity: int) -> Counter:
     return chosen
 
 
-def solve_program(counts: np.ndarray, capacity: int) -> list[Counter]:
-    """Configurations, each to be used equally often, that cover ``counts`` nearly evenly."""
-    lengths = np.arange(len(counts))
-    bins = counts @ lengths / capacity
-    present, covered, chosen = counts > 0, np.zeros(len(counts)), []
-    for done in range(ROUNDS):
-        short = np.clip(done / ROUNDS - covered, -4, 4)
-        values = np.where(present, lengths / capacity * np.exp(np.minimum(0, RATE * short)) * (1 + 1e-3 * short), 0)
-        chosen.append(best_configuration(values, capacity))
-        for length, n in chosen[-1].items():
-            covered[length] += n * bins / ROUNDS / counts[length]
-    return chosen
+def next_configuration(left: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[Counter, int]:
+    """The configuration of the highest value for the pieces left of ``counts``, and how often to use it."""
+    lengths = np.arange(len(counts)) / capacity
+    needed = left @ lengths
+    open_share = needed / (counts @ lengths)
+    behind = np.clip(left / np.maximum(counts, 1) / open_share - 1, -4, 4)
+    values = np.where(left > 0, lengths * np.exp(RATE * behind + TILT * lengths), 0)
+    one = Counter({length: min(n, int(left[length])) for length, n in best_configuration(values, capacity).items()})
+    return one, min(max(1, int(needed / SHARE)), *(int(left[length]) // n for length, n in one.items()))
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> Plan:
@@ -80,19 +80,24 @@ def best_fit(counts: np.ndarray, capacity: int) -> Plan:
     return [group for same in room for group in same]
 
 
+def sequences_of(groups: Plan) -> int:
+    return sum(times for _, times in groups)
+
+
 def rounded_program(counts: np.ndarray, capacity: int) -> Plan:
-    """The program's configurations in whole copies, as far as there are pieces, and best fit for the rest."""
-    left, used, asked, dealt = counts.copy(), [], 0.0, 0
-    share = counts @ np.arange(len(counts)) / capacity / ROUNDS
-    for one in solve_program(counts, capacity):
-        asked += share
-        times = min(int(asked) - dealt, *(int(left[length]) // n for length, n in one.items()))
-        dealt = int(asked)
-        if times:
-            used.append((one, times))
+    """Deal configurations until few pieces are left, and those by best fit.
+
+    Of the points at which best fit may take over, the last that needs the fewest sequences counts.
+    """
+    left, dealt, plans = counts.copy(), [], []
+    for rest in REST:
+        while left.sum() > rest * counts.sum():
+            one, times = next_configuration(left, counts, capacity)
+            dealt.append((one, times))
             for length, n in one.items():
                 left[length] -= n * times
-    return used + best_fit(left, capacity)
+        plans.append(dealt + best_fit(left, capacity))
+    return min(reversed(plans), key=sequences_of)
 
 
 def plan(counts: np.ndarray, capacity: int) -> Plan:
@@ -100,7 +105,4 @@ def plan(counts: np.ndarray, capacity: int) -> Plan:
     left = counts.astype(np.int64)
     whole, left[capacity] = int(left[capacity]), 0
     used = [(Counter({capacity: 1}), whole)] if whole else []
-    if not left.any():
-        return used
-    plans = rounded_program(left, capacity), best_fit(left, capacity)
-    return used + min(plans, key=lambda groups: sum(times for _, times in groups))
+    return used + rounded_program(left, capacity) if left.any() else used
