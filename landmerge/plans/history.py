@@ -10,7 +10,7 @@ from landmerge.operators.merge import conform
 from landmerge.operators.scan import dense_positions
 from landmerge.plans.landing import Landing
 from landmerge.plans.merges import loaded_state
-from landmerge.plans.replay import ORDER, ragged_lines, replay
+from landmerge.plans.replay import ORDER, apply_in_order, arrivals, ragged_lines, replay
 from landmerge.sources.extracts import TSV, has_col, stageable
 from landmerge.spec import LoadError
 
@@ -116,10 +116,10 @@ def without_file(lz: Landing, file_id: int) -> DataFrame:
     """
     spec = lz.spec
     key = spec.key
-    others = lz.excluding(file_id)
+    landed = arrivals(lz)
     row = F.struct(*[F.col(c) for c in spec.payload])
-    now = replay(lz).state.select(key, row.alias("_now"))
-    then = replay(others).state.select(key, row.alias("_then"))
+    now = apply_in_order(lz, landed).state.select(key, row.alias("_now"))
+    then = apply_in_order(lz, landed.without(file_id)).state.select(key, row.alias("_then"))
     both = now.join(then, key, "full").where(~F.col("_now").eqNullSafe(F.col("_then")))
     action = F.when(F.col("_then").isNull(), "delete").when(F.col("_now").isNull(), "insert").otherwise("update")
     return both.select(key, action.alias("action"), *[F.col("_then")[c].alias(c) for c in spec.payload])

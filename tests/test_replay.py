@@ -48,6 +48,16 @@ def test_replay_state_dependent_outcomes(spark):
     assert res == {1: True, 2: True, 3: True, 4: True, 5: True, 6: False, 7: True, 8: True}
 
 
+def test_a_key_delivered_again_and_again_takes_no_more_passes(spark):
+    dates = ["2/1/2023", "1/10/2023"] * 4
+    files = {i: (f"{i}.csv", ["id,updated_at,first_name", f"1,{day},n{i}", f"70,{day},n{i}"]) for i, day in enumerate(dates, 1)}
+    files[9] = ("9.csv", ["id,updated_at", "71,", "72,"])
+    files[10] = ("10.csv", ["id,updated_at,first_name", "71,2/1/2023,late"])  # inserted without a date: stays as it is
+    lz = landing(spark, CONTACTS, files)
+    check(spark, lz)
+    assert replay(lz).passes == 2
+
+
 def test_replay_matches_brute_force_on_tables(spark, data_dir):
     lz = Landing.open(spark, os.path.join(data_dir, "sf0.001"))
     check(spark, lz)
