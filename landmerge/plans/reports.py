@@ -14,6 +14,7 @@ from landmerge.operators import classify as cl
 from landmerge.plans.landing import Landing
 from landmerge.plans.status import COUNTS, key_groups
 from landmerge.sources.extracts import CSV, TSV, has_col, pos_col, stage_rows, stageable, staged_value
+from landmerge.sources.store import saved
 from landmerge.spec import UNCONVERTED, LoadError
 
 # --------------------------------------------------------------------------- headers
@@ -215,9 +216,11 @@ def duplicate_records(lz: Landing) -> DataFrame:
     """Data records repeated verbatim within one file, with count and first line."""
     lines = lz.tables.extract_lines
     first = lines.groupBy("file_id").agg(F.min("line_no").alias("_first"))
-    data = lines.join(first, "file_id").where((F.col("line_no") > F.col("_first")) & (F.col("line") != ""))
+    data = lines.join(saved(first, "first-lines"), "file_id").where((F.col("line_no") > F.col("_first")) & (F.col("line") != ""))
+    # Nearly all records differ, so summing up before they are dealt out would only fill memory.
     return (
-        data.groupBy("file_id", "line")
+        data.repartition("file_id", "line")
+        .groupBy("file_id", "line")
         .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line_no"))
         .where(F.col("n") >= 2)
     )

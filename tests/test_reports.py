@@ -1,6 +1,7 @@
 """What each report says about a small landing zone, with values written by hand."""
 
 import os
+import re
 
 import pytest
 
@@ -146,3 +147,9 @@ def test_widened_target_accepts_respelled_headers(zone):
 @pytest.mark.parametrize("job", [jobs.load_every_target, jobs.contacts_left_behind, jobs.read_landing_zone])
 def test_jobs_run_on_the_tables(spark, data_dir, job):
     assert not job(spark, os.path.join(data_dir, "sf0.001")).isEmpty()
+
+
+def test_repeated_records_of_one_file_are_counted_in_many_tasks(zone):
+    plan = reports.duplicate_records(zone)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(file_id#\d+L, line#\d+", plan)
+    assert not re.search(r"hashpartitioning\(file_id#\d+L, \d+\)", plan)
