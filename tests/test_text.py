@@ -28,6 +28,10 @@ def test_csv_tokens_split_outside_quotes(spark):
     ]
 
 
+def test_csv_tokens_without_quotes_keep_line_breaks_and_empty_ends(spark):
+    assert one(spark, text.csv_tokens, ["a\nb,,", "", ",", None]) == [["a\nb", "", ""], [""], ["", ""], None]
+
+
 def test_csv_unquote(spark):
     got = one(spark, text.csv_unquote, ['"a""b"', '""', "plain", 'in"side', '"x,y"'])
     assert got == ['a"b', "", "plain", 'in"side', "x,y"]
@@ -70,6 +74,8 @@ def test_key_cast_and_overflow(spark):
         ("TBD", None),
         ("3/4-2023", None),
         ("3/4/2023 25:00", None),
+        ("3/4/2023\n", None),
+        ("#2023-3-4", None),
     ],
 )
 def test_parse_version(spark, raw, expected):
