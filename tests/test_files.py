@@ -62,6 +62,25 @@ def test_windows_1252(spark, tmp_path):
         records(spark, str(tmp_path), "latin-9")
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_folder_in_every_spelling(spark, tmp_path, scheme):
+    put(str(tmp_path), 1, "a.csv", b"id\n1\n")
+    assert records(spark, f"{scheme}{tmp_path}") == {1: ["id", "1"]}
+
+
+def test_many_deliveries_are_listed_in_few_tasks(spark, tmp_path):
+    for number in range(40):
+        put(str(tmp_path), number, "a.csv", b"id\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list a folder")
+    found = files.list_folder(spark, str(tmp_path))
+    jobs = [context.statusTracker().getJobInfo(i) for i in context.statusTracker().getJobIdsForGroup("listing")]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [context.statusTracker().getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert 0 < max(tasks) <= 4 * context.defaultParallelism
+    assert found.count() == 40
+
+
 def test_folder_stream_loads_each_file_once(spark, tmp_path):
     contacts = [(1, "a", "b", None, None, None, d("2023-01-01"))]
     later = [
