@@ -60,6 +60,32 @@ def test_a_key_delivered_again_and_again_takes_no_more_passes(spark):
     assert [held[i] for i in (1, 70, 71)] == [("n8", d("2023-01-10")), ("n8", d("2023-01-10")), (None, None)]
 
 
+def test_texts_are_moved_once_to_reach_the_target(spark, capsys):
+    lines = ["id,updated_at,first_name", *(f"{i},2/1/2023,n{i}" for i in range(4000))]
+    conf = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": "10k"}
+    result = replay(landing(spark, CONTACTS, {1: ("a.csv", lines)}))
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        result.state.explain()
+    finally:
+        for name in conf:
+            spark.conf.unset(name)
+    # The lines, the numbers that tell which of them were written last, and the target.
+    assert re.findall(r" Exchange hashpartitioning\((.*?)#\d+L?, \d+\)", capsys.readouterr().out) == ["id"] * 3
+
+
+def test_a_new_row_keeps_the_last_value_of_each_column(spark):
+    files = {
+        1: ("a.csv", ["id,updated_at,first_name,last_name", "80,2/1/2023,a,b"]),
+        2: ("b.csv", ["id,updated_at,first_name", "80,3/1/2023,"]),  # writes a null, lacks the last name
+        3: ("c.csv", ["id,updated_at,gender", "80,4/1/2023,x", "81,4/1/2023,y"]),
+    }
+    held = {row["id"]: row for row in replay(landing(spark, CONTACTS, files)).state.collect()}
+    assert tuple(held[80]) == (80, None, "b", None, "x", None, d("2023-04-01"))
+    assert tuple(held[81]) == (81, None, None, None, "y", None, d("2023-04-01"))
+
+
 def test_replay_matches_brute_force_on_tables(spark, data_dir):
     lz = Landing.open(spark, os.path.join(data_dir, "sf0.001"))
     check(spark, lz)
