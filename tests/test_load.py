@@ -164,3 +164,19 @@ def test_tsv_rewrite_and_appended(spark):
     s = state(load_appended(lz, [1, 2]))
     assert len(s) == 10 and s[1]["first_name"] == "A q" and s[51]["first_name"] == "c"
     assert s[50]["updated_at"] is None
+
+
+def test_tsv_rewrite_parses_records_once(spark):
+    # Made-up files with odd records: blank, missing, short and long ones, and a tab in a header.
+    files = {
+        1: ("a.csv", ["id,name", "1,x,cut\toff", "", None, "2", "2"]),
+        2: ("b.csv", ["id,name"]),
+        3: ("c.csv", ['id,"na\tme"', "1,x"]),
+        4: ("d.csv", []),
+        5: ("e.tsv", ["id\tname", "1\tx"]),
+    }
+    lines = reports.tsv_rewrite(landing(spark, CONTACTS, files))
+    found = sorted((r["file_id"], r["line_no"], r["line"]) for r in lines.collect())
+    assert found == [(1, 1, "id\tname"), (1, 2, "1\tx"), (1, 5, "2\t"), (1, 6, "2\t"), (2, 1, "id\tname")]
+    # The files to leave out are found in the stored lines.
+    assert "transform(" not in lines._jdf.queryExecution().optimizedPlan().toString()
