read_windows_1252_extract: find open values as lines are stored

Symptom: to read real files, the stored lines were gone over twice to find values that span lines and shuffled with their text to be numbered.
Evidence: over 131,813 lines the two steps after storing them took 28 s of CPU, and one of them wrote 8.5 MB of shuffle data.
Fix: each line is stored with a mark that says whether it leaves a value open. One pass over the numbers and marks finds where splits begin and which files are affected; that small table is stored and reaches the lines by broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1725 -> 1511 s, shuffle 4.32 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 7.15 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 8459 -> 5735 s, shuffle 26.19 -> 20.83 GB, spill 1.30 -> 1.41 GB, read 39.83 -> 43.99 GB, longest task 68 -> 55 s, peak JVM execution memory of a task 2651 -> 2047 MB; with hot keys, at 1 GB of input CPU 1478 -> 1192 s, shuffle 4.32 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 7.15 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -109,13 +109,16 @@ def read_records(spark: SparkSession, folder: str, files: DataFrame, encoding: s
         F.monotonically_increasing_id().alias("_id"),
         decoded(F.col("value"), encoding).alias("line"),
     )
+    lines = lines.join(known.select("file_id", (F.col("fmt") == CSV).alias("_quoted")), "file_id")
+    lines = lines.withColumn("open", F.col("_quoted") & F.col("line").rlike(OPEN_QUOTE)).drop("_quoted")
     lines = saved(lines, "lines")
+    # One pass finds where splits begin and which files are broken; stored, it is small enough to reach the lines by broadcast.
+    splits = lines.groupBy("file_id", "split").agg(F.min("_id").alias("_first"), F.max("open").alias("_broken"))
+    splits = saved(splits, "splits")
+    broken = splits.where("_broken").select("file_id").distinct()
     # A line has at least one byte, so a split's numbers end before those of the next begin.
-    splits = lines.groupBy("file_id", "split").agg(F.min("_id").alias("_first"))
     number = F.col("split") + F.col("_id") - F.col("_first") + 1
-    lines = lines.join(splits, ["file_id", "split"]).select("file_id", "split", number.alias("line_no"), "line")
-    lines = lines.join(known.select("file_id", (F.col("fmt") == CSV).alias("quoted")), "file_id")
-    broken = saved(lines.where(F.col("quoted") & F.col("line").rlike(OPEN_QUOTE)).select("file_id").distinct(), "broken")
+    lines = lines.join(splits, ["file_id", "split"]).select("file_id", "split", number.alias("line_no"), "line", "open")
     whole = lines.join(broken, "file_id", "left_anti").select("file_id", "line_no", "line")
     records = whole if broken.isEmpty() else whole.union(_stitched(lines.join(broken, "file_id", "left_semi")))
     # Loads go over the records several times, so they are numbered and put together once.
@@ -144,7 +147,7 @@ def _stitched(lines: DataFrame) -> DataFrame:
     """Records of CSV files in which values span lines, put together again."""
     split = ["file_id", "split"]
     rows = lines.withColumns(
-        {"outside": F.col("line").rlike(OPEN_QUOTE), "inside": F.concat(F.lit('"'), "line").rlike(OPEN_QUOTE)}
+        {"outside": F.col("open"), "inside": F.concat(F.lit('"'), "line").rlike(OPEN_QUOTE)}
     )
     rows = _chained(rows, split, "line_no")
     ends = rows.groupBy(*split).agg(*[F.max_by(c, "line_no").alias(c) for c in ("outside", "inside")])

@@ -2,13 +2,14 @@
 
 import os
 import random
+import re
 
 import pytest
 
 from helpers import CONTACTS_SCHEMA, SPEC_ROWS, SPEC_SCHEMA, d, landing
 from landmerge.plans.landing import Landing
 from landmerge.plans.load import LoadSession
-from landmerge.sources import files
+from landmerge.sources import files, store
 from landmerge.streaming.folder_stream import FolderStream
 
 
@@ -54,6 +55,21 @@ def test_values_that_span_lines_and_splits(spark, tmp_path, small_splits):
     assert records(spark, folder) == expected
 
 
+def test_stored_lines_are_read_twice(spark, tmp_path, monkeypatch):
+    put(str(tmp_path), 1, "a.csv", b"id,name\n\n3,z")
+    put(str(tmp_path), 2, "b.tsv", b'id\tname\n4\t"q\n')
+    scans = []
+
+    def saved(df, label):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        scans.extend(re.findall(r"Relation \[[^\]]*\b_id#", plan))
+        return store.saved(df, label)
+
+    monkeypatch.setattr(files, "saved", saved)
+    assert records(spark, str(tmp_path)) == {1: ["id,name", "", "3,z"], 2: ["id\tname", '4\t"q']}
+    assert len(scans) == 2  # once to find splits and values that span lines, once to number the lines
+
+
 def test_windows_1252(spark, tmp_path):
     text = "id,name\n1,Zoë “€” Œuvre\n2,ÿ\n"
     put(str(tmp_path), 1, "a.csv", text.encode("cp1252"))
