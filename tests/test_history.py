@@ -1,14 +1,17 @@
 """The target over time, on a small landing zone made up for the test."""
 
 import datetime as dt
+import os
 
 from helpers import d, landing
 from pyspark.sql import functions as F
 
+from landmerge import jobs
 from landmerge.plans import history, reports
 from landmerge.plans.arrivals import apply_arrivals, loaded_files, write_logs
 from landmerge.plans.load import LoadSession
 from landmerge.plans.replay import replay
+from landmerge.sources import store
 from landmerge.sources.partitioned import YearlyTable
 from landmerge.sources.store import new_run_folder
 
@@ -114,6 +117,13 @@ def test_stored_target_goes_on_in_another_session(spark):
     assert second.logs.dml(spark).count() == 3
 
 
+def test_headers_are_found_once_for_all_scheduled_runs(spark, data_dir, monkeypatch):
+    labels, write = [], store.saved
+    monkeypatch.setattr(store, "saved", lambda df, label: labels.append(label) or write(df, label))
+    loaded = jobs.resume_stored_target(spark, os.path.join(data_dir, "sf0.001"))
+    assert labels.count("headers") == 1 and not loaded.isEmpty()
+
+
 def test_a_crash_after_publishing_loses_and_repeats_nothing(spark, monkeypatch):
     zone = landing(spark, STORED, FILES)
     session = LoadSession.start(zone, "crash")
